@@ -1,0 +1,19 @@
+"""Join helpers with explicit size checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables (taxonomy, glossary) are broadcast only below this many rows.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark `df` for a broadcast join only when it has at most `max_rows` rows.
+
+    The count is bounded (`limit(max_rows + 1)`), so the check stays cheap for
+    large inputs; a larger side is left to a shuffled join.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
