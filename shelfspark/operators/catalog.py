@@ -331,3 +331,9 @@ def name_only_quantities(rows: DataFrame) -> DataFrame:
     """Quantity read from the name alone, with the landed unit as fallback."""
     q = name_quantity("name", "unit")
     return rows.withColumn("name_value", q["value"]).withColumn("name_unit", q["unit"])
+
+
+def write_catalog_overwrite(catalog: DataFrame, path: str) -> None:
+    """Write a catalog snapshot to a folder owned by one stream batch,
+    replacing an earlier attempt of the same batch."""
+    catalog.write.mode("overwrite").partitionBy("category_slug").parquet(path)

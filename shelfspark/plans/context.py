@@ -21,13 +21,25 @@ from shelfspark.sources.tables import read_table
 class Landing:
     """Tables under `base_dir` and the frames derived from them."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, base_url: str = C.BHX_BASE_URL, tz: str = C.LOCAL_TZ):
+    def __init__(
+        self,
+        spark: SparkSession,
+        base_dir: str,
+        base_url: str = C.BHX_BASE_URL,
+        tz: str = C.LOCAL_TZ,
+        tables: dict[str, DataFrame] | None = None,
+    ):
+        """`tables` replaces named tables, e.g. one micro-batch of payloads
+        or the newest catalog snapshot in place of the stored one."""
         self.spark = spark
         self.base_dir = base_dir
         self.base_url = base_url
         self.tz = tz
+        self.overrides = dict(tables or {})
 
     def table(self, name: str) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name]
         return read_table(self.spark, self.base_dir, name)
 
     # ---- tables ---------------------------------------------------------- #
