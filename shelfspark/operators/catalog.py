@@ -198,47 +198,38 @@ def glossary_translator(glossary: DataFrame) -> Translator:
     return lambda names: glossary_translate(names, glossary)
 
 
-def translate_missing(rows: DataFrame, translator: Translator) -> DataFrame:
-    """Translate each distinct lookup name of cache misses exactly once."""
-    misses = rows.filter(~F.col("cache_hit")).select(F.col("lookup_name").alias("name")).distinct()
-    return translator(misses).select(F.col("name").alias("lookup_name"), F.col("name_en").alias("fresh_name_en"))
-
-
-def attach_translations(
-    records: DataFrame, catalog: DataFrame, translator: Translator, drop_failed: bool
-) -> DataFrame:
+def attach_translations(records: DataFrame, catalog: DataFrame, translator: Translator) -> DataFrame:
     """Add `name_en` and `token_ngrams` to catalog records.
 
-    A stored translation of the same category and name is reused, even ''.
-    Otherwise the name is translated (once per distinct name) and its search
-    n-grams built; with `drop_failed` a record whose fresh translation is ''
-    is dropped, else it is kept with '' and [].
+    Each distinct (category, lookup_name) is looked up once in the stored
+    catalog; a stored translation is reused, even ''. The distinct names
+    that miss are translated once each and their search n-grams built.
+    Records with `drop_failed` set (WM) are dropped when their fresh
+    translation is ''; others keep '' and [].
     """
-    cached = with_cached_translation(records, catalog)
-    fresh = translate_missing(cached, translator)
-    joined = cached.join(fresh, on="lookup_name", how="left")
-    name_en = F.when(F.col("cache_hit"), F.col("cached_name_en")).otherwise(F.coalesce("fresh_name_en", F.lit("")))
-    ngrams = F.when(F.col("cache_hit"), F.col("cached_ngrams")).otherwise(name_ngrams(name_en))
-    out = joined.withColumn("name_en", name_en).withColumn("token_ngrams", ngrams)
-    if drop_failed:
-        out = out.filter(F.col("cache_hit") | (F.col("name_en") != ""))
+    keys = records.select("category", "lookup_name").distinct()
+    looked = with_cached_translation(keys, catalog)
+    misses = looked.filter(~F.col("cache_hit")).select(F.col("lookup_name").alias("name")).distinct()
+    fresh = translator(misses).select(F.col("name").alias("lookup_name"), F.col("name_en").alias("fresh_name_en"))
+    hit = F.col("cache_hit")
+    name_en = F.when(hit, F.col("cached_name_en")).otherwise(F.coalesce("fresh_name_en", F.lit("")))
+    names = looked.join(fresh, on="lookup_name", how="left").select(
+        "category", "lookup_name", "cache_hit", name_en.alias("name_en"),
+        F.when(hit, F.col("cached_ngrams")).otherwise(name_ngrams(name_en)).alias("token_ngrams"),
+    )
+    out = records.join(names, on=["category", "lookup_name"], how="left")
+    out = out.filter(~(F.col("drop_failed") & ~F.col("cache_hit") & (F.col("name_en") == "")))
     return out.select(*CATALOG_FIELDS)
 
 
-def bhx_catalog_feed(
-    bhx_categorized: DataFrame, catalog: DataFrame, translator: Translator, base_url: str = BHX_BASE_URL
-) -> DataFrame:
-    """BHX catalog updates, one per key; failed translations are kept as ''."""
-    records = bhx_records(pick_latest_listing(bhx_categorized.withColumn("sku", F.col("id"))), base_url)
-    return attach_translations(records, catalog, translator, drop_failed=False)
-
-
-def wm_catalog_feed(
-    wm_categorized: DataFrame, catalog: DataFrame, translator: Translator, tz: str = LOCAL_TZ
+def conformed_records(
+    bhx_categorized: DataFrame, wm_categorized: DataFrame, base_url: str = BHX_BASE_URL, tz: str = LOCAL_TZ
 ) -> DataFrame:
-    """WM catalog updates, one per key; a failed fresh translation drops the row."""
-    records = wm_records(pick_latest_listing(wm_categorized.withColumn("sku", F.col("id"))), tz)
-    return attach_translations(records, catalog, translator, drop_failed=True)
+    """Both chains' winning listings as catalog records without the English
+    name, with the lookup name and whether a failed translation drops the row."""
+    bhx = bhx_records(pick_latest_listing(bhx_categorized.withColumn("sku", F.col("id"))), base_url)
+    wm = wm_records(pick_latest_listing(wm_categorized.withColumn("sku", F.col("id"))), tz)
+    return bhx.withColumn("drop_failed", F.lit(False)).unionByName(wm.withColumn("drop_failed", F.lit(True)))
 
 
 # --------------------------------------------------------------------------- #

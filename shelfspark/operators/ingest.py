@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.prices import is_bad_number
 from shelfspark.functions.text import is_blank, utrim
-from shelfspark.sources.tables import body_variant, first_char, parse_body, parse_ok
+from shelfspark.sources.tables import body_variant, first_char, parse_body
 
 CONTEXT = ["run_id", "chain", "kind", "store_id", "link", "page", "fetched_at"]
 
@@ -21,16 +21,18 @@ CONTEXT = ["run_id", "chain", "kind", "store_id", "link", "page", "fetched_at"]
 # --------------------------------------------------------------------------- #
 # Validation
 # --------------------------------------------------------------------------- #
-def payload_error() -> Column:
+def payload_error(v: Column, fc: Column) -> Column:
     """Why a landed response cannot be used, or null when it can.
 
-    'http' for a failed call; 'no_data' when the body is not valid JSON or has
-    no `data` member (a bare WM item array has data); 'code' when a menu's code
-    is not the number 0 or a WM category tree's code is not exactly 'S200'.
+    `v` is the body parsed as a VARIANT (null when not valid JSON) and `fc`
+    its first non-blank character. 'http' for a failed call; 'no_data' when
+    the body is not valid JSON of the right shape or has no `data` member (a
+    bare WM item array has data); 'code' when a menu's code is not the number
+    0 or a WM category tree's code is not exactly 'S200'.
     """
-    v = body_variant()
     kind = F.col("kind")
-    bare_items = (kind == "wm_items") & (first_char() == "[")
+    shape_ok = v.isNotNull() & ((fc == "{") | ((kind == "wm_items") & (fc == "[")))
+    bare_items = (kind == "wm_items") & (fc == "[")
     data = F.try_variant_get(v, "$.data", "variant")
     no_data = data.isNull() | F.is_variant_null(data)
     code_json = F.to_json(F.try_variant_get(v, "$.code", "variant"))
@@ -38,7 +40,7 @@ def payload_error() -> Column:
     tree_code_ok = F.coalesce(code_json == '"S200"', F.lit(False))
     return (
         F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("http"))
-        .when(~parse_ok(), F.lit("no_data"))
+        .when(~F.coalesce(shape_ok, F.lit(False)), F.lit("no_data"))
         .when(bare_items, F.lit(None).cast("string"))
         .when(no_data, F.lit("no_data"))
         .when((kind == "bhx_menus") & ~menu_code_ok, F.lit("code"))
@@ -47,7 +49,10 @@ def payload_error() -> Column:
 
 
 def with_error(payloads: DataFrame) -> DataFrame:
-    return payloads.withColumn("error", payload_error())
+    """Add the validation `error`. The body is parsed once into a column that
+    the error expression references, never re-parsed per test."""
+    parsed = payloads.withColumn("_v", body_variant()).withColumn("_fc", first_char())
+    return parsed.withColumn("error", payload_error(F.col("_v"), F.col("_fc"))).drop("_v", "_fc")
 
 
 def validate_payloads(payloads: DataFrame) -> DataFrame:
@@ -90,8 +95,8 @@ def bhx_product_pages(payloads: DataFrame) -> DataFrame:
     count reaches the declared total (a missing total counts as 0).
     The data is hash-partitioned once by listing; both windows reuse it.
     """
-    rows = with_error(of_kind(payloads, "bhx_products")).repartition(*LISTING)
-    pages = latest_per(rows, LISTING + ["page"])
+    rows = of_kind(payloads, "bhx_products").repartition(*LISTING)
+    pages = with_error(latest_per(rows, LISTING + ["page"]))
     pages = pages.withColumn("j", parse_body("bhx_products"))
     n = F.coalesce(F.size(F.col("j.data.products")), F.lit(-1))
     pages = pages.select(

@@ -43,28 +43,30 @@ def flatten_bhx_menus(payloads: DataFrame, require_url: bool = False) -> DataFra
 
 def flatten_wm_categories(payloads: DataFrame) -> DataFrame:
     """One row per top node and per first-level child of each WM category tree
-    that has a slug; deeper levels are ignored."""
+    that has a slug; deeper levels are ignored.
+
+    Each tree element becomes one array holding its top node and its children
+    (child_pos null for the top node), exploded once.
+    """
     trees = usable(payloads, "wm_categories").dropDuplicates()
     nodes = trees.select(
         "run_id", F.posexplode(parse_body("wm_categories")["data"]).alias("node_pos", "n")
     )
-    top = nodes.select(
-        "run_id", "node_pos", F.lit(None).cast("int").alias("child_pos"),
-        F.col("n.parent.name").alias("name"), F.col("n.parent.code").alias("code"),
-        F.col("n.parent.seoName").alias("seo_name"), F.lit(None).cast("string").alias("parent_name"),
-    )
-    children = nodes.select(
-        "run_id", "node_pos", F.col("n.parent.name").alias("parent_name"),
-        F.posexplode("n.lstChild").alias("child_pos", "c"),
-    ).select(
-        "run_id", "node_pos", "child_pos",
-        F.col("c.parent.name").alias("name"), F.col("c.parent.code").alias("code"),
-        F.col("c.parent.seoName").alias("seo_name"), "parent_name",
+
+    def node(p, child_pos, parent_name):
+        return F.struct(
+            child_pos.cast("int").alias("child_pos"), p["name"].alias("name"), p["code"].alias("code"),
+            p["seoName"].alias("seo_name"), parent_name.cast("string").alias("parent_name"),
+        )
+
+    top = node(F.col("n.parent"), F.lit(None), F.lit(None))
+    kids = F.transform(
+        F.coalesce(F.col("n.lstChild"), F.array()),
+        lambda c, i: node(c["parent"], i, F.col("n.parent.name")),
     )
-    out = top.unionByName(children)
-    return out.filter(F.col("seo_name").isNotNull() & (F.col("seo_name") != "")).select(
-        "run_id", F.col("node_pos").cast("int"), F.col("child_pos").cast("int"),
-        "name", "code", "seo_name", "parent_name",
+    out = nodes.select("run_id", "node_pos", F.explode(F.concat(F.array(top), kids)).alias("x"))
+    return out.filter(F.col("x.seo_name").isNotNull() & (F.col("x.seo_name") != "")).select(
+        "run_id", F.col("node_pos").cast("int"), "x.child_pos", "x.name", "x.code", "x.seo_name", "x.parent_name",
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfspark.operators import catalog as C
 from shelfspark.operators import ingest as I
 from shelfspark.operators import taxonomy as X
+from shelfspark.session import stage
 from shelfspark.sources.tables import read_table
 
 
@@ -115,18 +116,28 @@ class Landing:
     def translator(self) -> C.Translator:
         return C.glossary_translator(self.glossary)
 
+    @cached_property
+    def records(self) -> DataFrame:
+        """Conformed records of both chains before translation, written once
+        to the work folder: translation reads them twice, and the written
+        table cuts the lineage back to the payload parse."""
+        recs = C.conformed_records(self.bhx_categorized, self.wm_categorized, self.base_url, self.tz)
+        return stage(recs, "conformed-records")
+
     @cached_property
     def bhx_feed(self) -> DataFrame:
-        return C.bhx_catalog_feed(self.bhx_categorized, self.catalog_base, self.translator, self.base_url)
+        """BHX catalog updates, one per key; failed translations kept as ''."""
+        return C.attach_translations(self.records.filter(F.col("chain") == "BHX"), self.catalog_base, self.translator)
 
     @cached_property
     def wm_feed(self) -> DataFrame:
-        return C.wm_catalog_feed(self.wm_categorized, self.catalog_base, self.translator, self.tz)
+        """WM catalog updates, one per key; failed fresh translations dropped."""
+        return C.attach_translations(self.records.filter(F.col("chain") == "WM"), self.catalog_base, self.translator)
 
     @cached_property
     def updates(self) -> DataFrame:
         """This period's catalog updates of both chains, one per key."""
-        return self.bhx_feed.unionByName(self.wm_feed)
+        return C.attach_translations(self.records, self.catalog_base, self.translator)
 
     @cached_property
     def refreshed(self) -> DataFrame:

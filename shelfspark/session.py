@@ -20,6 +20,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.driver.memory": "8g",
 }
 
 
@@ -55,3 +56,16 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the work folder for one run."""
     base = work_dir(spark)
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex}")
+
+
+def stage(df, purpose: str):
+    """Write `df` once under the work folder and return it read back.
+
+    Used where a plan would otherwise recompute an expensive subtree in two
+    branches; the written table also cuts the lineage, so a lost executor
+    never forces a replay back to the raw input.
+    """
+    spark = df.sparkSession
+    path = os.path.join(new_run_dir(spark, purpose), "data")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
