@@ -103,9 +103,7 @@ def latest_listings(bhx_categorized: DataFrame, wm_categorized: DataFrame) -> Da
 # --------------------------------------------------------------------------- #
 def bhx_records(bhx_winners: DataFrame, base_url: str = BHX_BASE_URL) -> DataFrame:
     """BHX listings (one per key) as catalog records, minus the English name."""
-    q = normalize_quantity(
-        "name", "unit", F.coalesce(F.col("net_unit_value").try_cast("double"), F.lit(0.0))
-    )
+    q = normalize_quantity("name", "unit", to_number("net_unit_value", 0))
     prices = price_columns(first_price("campaigns", "product_prices"))
     return bhx_winners.select(
         F.col("sku"), "store_id", F.lit("BHX").alias("chain"), "category",

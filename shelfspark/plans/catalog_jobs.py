@@ -99,7 +99,7 @@ def _valid_unit_value(L: Landing) -> DataFrame:
     """Valid listings of both chains with name, landed unit and numeric value."""
     bhx = L.bhx_valid.select(
         *LISTING_ID, "name", "unit",
-        F.coalesce(F.col("net_unit_value").try_cast("double"), F.lit(0.0)).alias("value"),
+        to_number("net_unit_value", 0).alias("value"),
     )
     wm = L.wm_valid.select(
         *LISTING_ID, "name", F.col("uom").alias("unit"), to_number("quantity_per_unit", 1).alias("value")
