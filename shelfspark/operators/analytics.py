@@ -35,7 +35,8 @@ def unit_price_ranking(catalog: DataFrame, k: int = 10) -> DataFrame:
     rows = catalog.filter(
         F.col("unit").isin("g", "ml") & (F.col("price") > 0) & (F.col("net_unit_value") > 0)
     ).withColumn("unit_price", F.col("price") / F.col("net_unit_value") * 100)
-    top = _top_k(rows, ["chain", "category", "unit"], [F.col("unit_price"), F.col("store_id"), F.col("sku")], k)
+    order = [F.col("unit_price"), F.col("store_id").asc_nulls_last(), F.col("sku").asc_nulls_last()]
+    top = _top_k(rows, ["chain", "category", "unit"], order, k)
     return top.select(
         "chain", "category", "unit", "rank", "store_id", "sku", "name", "price", "net_unit_value", "unit_price"
     )
@@ -46,7 +47,8 @@ def discount_leaders(catalog: DataFrame, k: int = 5) -> DataFrame:
     rows = catalog.filter(
         (F.col("sys_price") > 0) & (F.col("price") > 0) & (F.col("price") < F.col("sys_price"))
     ).withColumn("discount", (F.col("sys_price") - F.col("price")) / F.col("sys_price") * 100)
-    top = _top_k(rows, ["chain", "category"], [F.col("discount").desc(), F.col("store_id"), F.col("sku")], k)
+    order = [F.col("discount").desc(), F.col("store_id").asc_nulls_last(), F.col("sku").asc_nulls_last()]
+    top = _top_k(rows, ["chain", "category"], order, k)
     return top.select("chain", "category", "rank", "store_id", "sku", "name", "price", "sys_price", "discount")
 
 
@@ -87,7 +89,7 @@ def ngram_product_search(catalog: DataFrame, q: str = "fresh milk", k: int = 20)
     inter = F.size(F.array_intersect(grams, query))
     union = F.size(F.array_union(grams, query))
     scored = catalog.withColumn("score", F.when(union > 0, inter / union).otherwise(F.lit(0.0))).filter("score > 0")
-    order = [F.col("score").desc(), "chain", "store_id", "sku", "category"]
+    order = [F.col("score").desc()] + [F.col(c).asc_nulls_last() for c in ("chain", "store_id", "sku", "category")]
     top = scored.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return top.withColumn("rank", F.row_number().over(w).cast("int")).select(

@@ -153,8 +153,12 @@ def wm_records(wm_winners: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
 # --------------------------------------------------------------------------- #
 def translation_cache(catalog: DataFrame) -> DataFrame:
     """One stored translation per (category, name): the greatest name_en, then
-    the latest crawled_at, then the greatest (chain, store_id, sku)."""
-    order = F.struct("name_en", "crawled_at", "chain", "store_id", "sku")
+    the latest crawled_at, then the greatest (chain, store_id, sku); rows tied
+    on all of these prefer present n-grams, then the greatest n-gram list."""
+    order = F.struct(
+        "name_en", "crawled_at", "chain", "store_id", "sku",
+        F.col("token_ngrams").isNotNull().alias("_has"), "token_ngrams",
+    )
     return catalog.groupBy("category", "name").agg(
         F.max_by(F.struct("name_en", "token_ngrams"), order).alias("t")
     ).select(

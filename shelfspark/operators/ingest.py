@@ -104,7 +104,8 @@ def bhx_product_pages(payloads: DataFrame) -> DataFrame:
         F.when(F.col("error").isNull() & (n > 0), n).otherwise(F.lit(0)).cast("bigint").alias("n_products"),
         F.col("j.data.total").try_cast("bigint").alias("total"),
     )
-    w = Window.partitionBy(*LISTING).orderBy("page")
+    # A page without a number cannot come before page 1: nulls sort last.
+    w = Window.partitionBy(*LISTING).orderBy(F.col("page").asc_nulls_last())
     upto_now = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     stop = (F.col("error").isNotNull() | (F.col("n_products") == 0)).cast("int")
@@ -130,10 +131,10 @@ def page_completeness(payloads: DataFrame) -> DataFrame:
     the kept rows cover the declared total of the first kept page."""
     pages = bhx_product_pages(payloads)
     agg = pages.groupBy(*LISTING).agg(
-        F.count("*").alias("landed_pages"),
+        F.count_distinct("page").alias("landed_pages"),
         F.count_if("kept").alias("kept_pages"),
         F.coalesce(F.sum(F.when(F.col("kept"), F.col("n_products"))), F.lit(0)).alias("kept_rows"),
-        F.min_by(F.col("total"), F.when(F.col("kept"), F.col("page"))).alias("total"),
+        F.min_by(F.col("total"), F.when(F.col("kept"), F.struct(F.col("page").isNull(), F.col("page")))).alias("total"),
     )
     return agg.select(
         *LISTING,

@@ -31,7 +31,10 @@ PRODUCT = ["name", "image", "unit", "category"]
 def nest_category_products(ingredients: DataFrame) -> DataFrame:
     """Per store menu and category: products in menu and page order, and their count."""
     item = F.struct(
-        F.struct("menu_pos", "child_pos", "page", "pos").alias("o"), F.struct(*PRODUCT).alias("p")
+        F.struct(
+            "menu_pos", "child_pos", F.col("page").isNull(), "page", F.col("pos").isNull(), "pos"
+        ).alias("o"),
+        F.struct(*PRODUCT).alias("p"),
     )
     products = F.transform(F.array_sort(F.collect_list(item)), lambda e: e["p"])
     return ingredients.groupBy("run_id", "store_id", "category").agg(products.alias("products")).select(
@@ -68,7 +71,7 @@ def store_export(payloads: DataFrame, menu_rows: DataFrame, subcategories: DataF
     bad_pages = with_error(payloads.filter(F.col("kind") == "bhx_products")).filter(F.col("error").isNotNull())
     bad_links = bad_pages.join(run_store, on=["run_id", "store_id"], how="left_semi").groupBy(
         "run_id", "store_id", "link"
-    ).agg(F.min_by("error", F.struct("page", "error")).alias("error"))
+    ).agg(F.min_by("error", F.struct(F.col("page").isNull(), "page", "error")).alias("error"))
     failed = subs.join(bad_links, on=["run_id", "store_id", "link"], how="inner")
     fail_item = F.struct(
         F.struct("menu_pos", "child_pos").alias("o"),
@@ -113,7 +116,10 @@ def crawl_run_report(payloads: DataFrame, mapped: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("started_at"),
         F.max("fetched_at").alias("finished_at"),
         F.max(~bad).alias("any_usable"),
-        F.min_by("error", F.when(bad, F.struct("fetched_at", "link", "page"))).alias("error"),
+        F.min_by(
+            "error",
+            F.when(bad, F.struct("fetched_at", F.col("link").isNull(), "link", F.col("page").isNull(), "page")),
+        ).alias("error"),
     )
     in_run = rows.groupBy("run_id").agg(F.count_distinct("store_id").alias("stores_in_run"))
     bhx_cats = mapped.filter(F.col("chain") == "BHX").groupBy("run_id", "store_id").agg(

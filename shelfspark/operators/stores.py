@@ -178,7 +178,7 @@ def scheduled_store_sample(stores: DataFrame, k: int = 3) -> DataFrame:
     then object id first; BHX rows carry location ids with defaults."""
     fam = F.when(F.col("chain") == "BHX", F.lit("BHX")).when(F.col("chain").isin("winmart", "winmart+"), F.lit("WM"))
     rows = stores.filter(F.col("store_id").isNotNull()).withColumn("family", fam).filter(F.col("family").isNotNull())
-    w = Window.partitionBy("family").orderBy("store_id", F.col("_id").getField("$oid"))
+    w = Window.partitionBy("family").orderBy("store_id", F.col("_id").getField("$oid").asc_nulls_last())
     ranked = rows.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     is_bhx = F.col("family") == "BHX"
     return ranked.select(

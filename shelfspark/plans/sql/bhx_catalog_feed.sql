@@ -188,8 +188,9 @@ wm_cat AS (
   SELECT chain, run_id, store_id, link, page, pos, category, coalesce(name, '') AS name FROM bhx_cat
   UNION ALL SELECT chain, run_id, store_id, link, page, pos, category, regexp_replace(name, '^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$', '', 'g') FROM wm_cat),
 cache AS (
-  SELECT category, name, arg_max(name_en, (name_en, crawled_at, chain, store_id, sku)) AS name_en,
-    arg_max(token_ngrams, (name_en, crawled_at, chain, store_id, sku)) AS token_ngrams
+  SELECT category, name,
+    arg_max_null(name_en, (name_en IS NOT NULL, coalesce(name_en, ''), crawled_at, chain, store_id, sku, token_ngrams IS NOT NULL, coalesce(token_ngrams, []))) AS name_en,
+    arg_max_null(token_ngrams, (name_en IS NOT NULL, coalesce(name_en, ''), crawled_at, chain, store_id, sku, token_ngrams IS NOT NULL, coalesce(token_ngrams, []))) AS token_ngrams
   FROM catalog_base GROUP BY category, name),
 bw AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY category, store_id, id ORDER BY fetched_at DESC, link DESC, page DESC, pos DESC, run_id DESC) AS rn FROM bhx_cat) WHERE rn = 1),
 ww AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY category, store_id, id ORDER BY fetched_at DESC, link DESC, page DESC, pos DESC, run_id DESC) AS rn FROM wm_cat) WHERE rn = 1),

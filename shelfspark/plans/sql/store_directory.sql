@@ -53,9 +53,9 @@ active_hcm AS (SELECT * FROM branch WHERE province_code IN ('HCM') AND (active_s
   UNION ALL
   SELECT 'WM', store_code, run_id, fetched_at, province_code, NULL, NULL, address, district_pos, ward_pos, store_pos FROM branch)
 SELECT chain, store_id,
-  arg_max(province, (fetched_at, run_id, -p1, -p2, -p3)) AS province,
-  arg_max(district_id, (fetched_at, run_id, -p1, -p2, -p3)) AS district_id,
-  arg_max(ward_id, (fetched_at, run_id, -p1, -p2, -p3)) AS ward_id,
-  arg_max(address, (fetched_at, run_id, -p1, -p2, -p3)) AS address,
+  arg_max_null(province, (fetched_at, run_id, -p1, -p2, -p3)) AS province,
+  arg_max_null(district_id, (fetched_at, run_id, -p1, -p2, -p3)) AS district_id,
+  arg_max_null(ward_id, (fetched_at, run_id, -p1, -p2, -p3)) AS ward_id,
+  arg_max_null(address, (fetched_at, run_id, -p1, -p2, -p3)) AS address,
   min(fetched_at) AS first_seen, max(fetched_at) AS last_seen, count(DISTINCT run_id)::BIGINT AS runs
 FROM seen WHERE store_id IS NOT NULL GROUP BY chain, store_id
