@@ -27,8 +27,8 @@ _ROW_KEY = ["run_id", "chain", "kind", "store_id", "province_id", "district_id",
             "link", "page", "http_status", "fetched_at", "_digest"]
 
 
-def _payload_stream(spark: SparkSession, source: str) -> DataFrame:
-    return read_stream(spark, source, PAYLOADS)
+def _payload_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return read_stream(spark, source, PAYLOADS, max_files_per_trigger)
 
 
 def run_health(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
@@ -86,6 +86,7 @@ def stream_catalog(
     out_dir: str,
     base_url: str = C.BHX_BASE_URL,
     tz: str = C.LOCAL_TZ,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep the catalog current as payload files land.
 
@@ -115,7 +116,8 @@ def stream_catalog(
         C.write_catalog_overwrite(C.upsert_catalog(base, L.updates), path)
         commit(spark_, log_dir, batch_id, path)
 
-    run_to_completion(_payload_stream(spark, source).writeStream.foreachBatch(write), os.path.join(out_dir, "_checkpoint"))
+    stream = _payload_stream(spark, source, max_files_per_trigger)
+    run_to_completion(stream.writeStream.foreachBatch(write), os.path.join(out_dir, "_checkpoint"))
     path = last_commit(spark, log_dir)
     if path is None:
         return statics.catalog_base.select(*CATALOG_FIELDS, "category_slug")

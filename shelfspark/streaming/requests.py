@@ -117,7 +117,9 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return df.drop("batch_id")
 
 
-def run_dedupe_per_minute(spark: SparkSession, source: str, out_dir: str) -> str:
+def run_dedupe_per_minute(
+    spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None
+) -> str:
     """At most one accepted request per (chain, store_id, UTC minute).
 
     The streaming query itself keeps no state: each micro-batch keeps one row
@@ -147,18 +149,20 @@ def run_dedupe_per_minute(spark: SparkSession, source: str, out_dir: str) -> str
             fresh = first
         fresh.write.mode("overwrite").parquet(batch_dir(result_dir, batch_id))
 
-    stream = read_stream(spark, source, REQUESTS)
+    stream = read_stream(spark, source, REQUESTS, max_files_per_trigger)
     run_to_completion(stream.writeStream.foreachBatch(write), os.path.join(out_dir, "_checkpoint"))
     return result_dir
 
 
-def run_request_counts(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+def run_request_counts(
+    spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Distinct requests per one-minute window, status and chain, over the
     whole stream. Redelivered copies share a msg_id and are dropped by the
     streaming dedupe; the windowed counts run in complete mode so late rows
     land in their own window."""
     log_dir = os.path.join(out_dir, "_commits")
-    stream = read_stream(spark, source, REQUESTS)
+    stream = read_stream(spark, source, REQUESTS, max_files_per_trigger)
     d = decode_requests(stream).dropDuplicates(["msg_id"]).withColumn(
         "chain", F.when(F.col("status") != "dead_letter", F.col("chain"))
     )
