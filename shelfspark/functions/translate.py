@@ -78,14 +78,21 @@ def model_translate(
     is retried one name at a time; a name that still fails gets ''.
     Output `name, name_en, failed`.
     """
+    import uuid
+
     import pandas as pd
 
-    cache: dict[str, BatchTranslator] = {}
+    model_key = uuid.uuid4().hex
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = cache.get("m")
+        # Python workers are reused across tasks, so the model is kept in a
+        # registry on the interpreter itself and loaded once per worker.
+        import builtins
+
+        registry = builtins.__dict__.setdefault("_shelfspark_models", {})
+        model = registry.get(model_key)
         if model is None:
-            model = cache.setdefault("m", translator_factory())
+            model = registry.setdefault(model_key, translator_factory())
         for pdf in batches:
             texts = [t if isinstance(t, str) else "" for t in pdf["name"].tolist()]
             out: list[str] = []

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.text import utrim
 
-FEATURES = 1 << 18
+# Hashed unigram and bigram features; the model (labels x features) is
+# broadcast for scoring, so the space is kept moderate.
+FEATURES = 1 << 17
 
 
 def category_model_pipeline() -> Pipeline:
