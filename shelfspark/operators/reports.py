@@ -141,3 +141,51 @@ def crawl_run_report(payloads: DataFrame, mapped: DataFrame) -> DataFrame:
         F.when(F.col("any_usable"), F.lit("success")).otherwise(F.lit("failed")).alias("outcome"),
         "error", F.col("stores_in_run").cast("bigint"),
     )
+
+
+def store_category_coverage(mapped: DataFrame, assortment: DataFrame, latest_runs: DataFrame) -> DataFrame:
+    """Per store and category of its latest crawl's menu: products listed now.
+
+    `latest_runs` gives (chain, store_id, run_id) of each store's latest crawl;
+    BHX categories come from that store's menu, WM categories from the run's
+    tree. Categories the menu offers but the crawl found no products for show
+    0 and `empty` true.
+    """
+    bhx = mapped.filter(F.col("chain") == "BHX").select("chain", "run_id", "store_id", "category").distinct()
+    wm = latest_runs.filter(F.col("chain") == "WM").join(
+        mapped.filter(F.col("chain") == "WM").select("run_id", "category").distinct(), on="run_id"
+    ).select("chain", "run_id", "store_id", "category")
+    menu = bhx.join(latest_runs, on=["chain", "run_id", "store_id"], how="left_semi").unionByName(wm)
+    counts = assortment.groupBy("chain", "store_id", "category").agg(F.count("*").alias("products"))
+    out = menu.join(counts, on=["chain", "store_id", "category"], how="left")
+    n = F.coalesce("products", F.lit(0)).cast("bigint")
+    return out.select("chain", "store_id", "run_id", "category", n.alias("products"), (n == 0).alias("empty"))
+
+
+def menu_changes(menu_rows: DataFrame) -> DataFrame:
+    """Subcategory links a BHX store added or removed between consecutive menus.
+
+    `menu_rows` are flattened menu entries with (run_id, store_id, fetched_at,
+    url, name). Menus are ordered per store by (fetched_at, run_id); each is
+    compared with the store's previous menu, so windows stay per store.
+    """
+    from pyspark.sql import Window
+
+    runs = menu_rows.groupBy("store_id", "run_id").agg(F.max("fetched_at").alias("fetched_at"))
+    w = Window.partitionBy("store_id").orderBy("fetched_at", "run_id")
+    runs = runs.withColumn("prev_run", F.lag("run_id").over(w))
+    links = menu_rows.filter(F.col("url").isNotNull() & (F.col("url") != "")).groupBy("store_id", "run_id", "url").agg(
+        F.min_by("name", F.struct("menu_pos", "child_pos")).alias("name")
+    )
+    now = runs.filter(F.col("prev_run").isNotNull()).join(links, on=["store_id", "run_id"])
+    before = runs.filter(F.col("prev_run").isNotNull()).select("store_id", "run_id", "fetched_at", "prev_run").join(
+        links.select("store_id", F.col("run_id").alias("prev_run"), "url", F.col("name").alias("prev_name")),
+        on=["store_id", "prev_run"],
+    )
+    added = now.join(before.select("store_id", "run_id", "url"), on=["store_id", "run_id", "url"], how="left_anti").select(
+        "store_id", "run_id", "prev_run", "fetched_at", "url", "name", F.lit("added").alias("change")
+    )
+    removed = before.join(links.select("store_id", "run_id", "url"), on=["store_id", "run_id", "url"], how="left_anti").select(
+        "store_id", "run_id", "prev_run", "fetched_at", "url", F.col("prev_name").alias("name"), F.lit("removed").alias("change")
+    )
+    return added.unionByName(removed)

@@ -289,15 +289,26 @@ def price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.price_changes(L.catalog_base, L.updates)
 
 
-def current_assortment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The products of each store's latest crawl, untranslated."""
-    L = Landing(spark, base_dir)
+def latest_crawl_runs(L: Landing) -> DataFrame:
+    """Each store's latest crawl: the run whose usable product or item pages
+    were fetched last (ties to the greatest run id)."""
     pages = I.with_error(L.payloads.filter(F.col("kind").isin("bhx_products", "wm_items"))).filter(
         F.col("error").isNull() & F.col("store_id").isNotNull()
     )
-    latest_run = pages.groupBy("chain", "store_id", "run_id").agg(F.max("fetched_at").alias("t")).groupBy(
+    return pages.groupBy("chain", "store_id", "run_id").agg(F.max("fetched_at").alias("t")).groupBy(
         "chain", "store_id"
     ).agg(F.max_by("run_id", F.struct("t", "run_id")).alias("run_id"))
+
+
+def current_assortment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The products of each store's latest crawl, untranslated."""
+    L = Landing(spark, base_dir)
+    return assortment(L, latest_crawl_runs(L))
+
+
+def assortment(L: Landing, latest_run: DataFrame) -> DataFrame:
+    """Catalog records (without translation) of the listings of each store's
+    latest crawl, one per key."""
     bhx = L.bhx_categorized.join(latest_run, on=["chain", "store_id", "run_id"], how="left_semi")
     wm = L.wm_categorized.join(latest_run, on=["chain", "store_id", "run_id"], how="left_semi")
     cols = ["chain", "store_id", "sku", "category", "name", "price", "net_unit_value", "unit"]

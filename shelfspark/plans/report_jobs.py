@@ -57,3 +57,18 @@ def crawl_run_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per crawl run and store: outcome, first error, pages, categories, time."""
     L = Landing(spark, base_dir)
     return R.crawl_run_report(L.payloads, L.mapped)
+
+
+def store_category_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per store and menu category of its latest crawl: products listed now,
+    with categories the crawl found empty flagged."""
+    from shelfspark.plans.catalog_jobs import assortment, latest_crawl_runs
+
+    L = Landing(spark, base_dir)
+    runs = latest_crawl_runs(L)
+    return R.store_category_coverage(L.mapped, assortment(L, runs), runs)
+
+
+def menu_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Menu links each BHX store added or removed between consecutive crawls."""
+    return R.menu_changes(X.flatten_bhx_menus(Landing(spark, base_dir).payloads))
