@@ -85,7 +85,9 @@ def _sum_numbers(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + _num(x))
 
 
-def normalize_quantity(name: Column | str, unit: Column | str, value: Column | str) -> Column:
+def normalize_quantity(
+    name: Column | str, unit: Column | str, value: Column | str, from_name: Column | None = None
+) -> Column:
     """Normalized net quantity: struct(value double, unit string).
 
     `value` must already be a double with the chain's default for a missing
@@ -97,7 +99,8 @@ def normalize_quantity(name: Column | str, unit: Column | str, value: Column | s
     s = F.lower(F.coalesce(col_of(name), F.lit("")))
     u = F.lower(F.coalesce(col_of(unit), F.lit("")))
     v = col_of(value).cast("double")
-    from_name = name_quantity(s, u)
+    if from_name is None:
+        from_name = name_quantity(s, u)
     box_count = (
         F.when(u == "hộp", F.regexp_extract_all(s, F.lit(BOX_COUNT["hộp"]), 1))
         .when(u == "vỉ", F.regexp_extract_all(s, F.lit(BOX_COUNT["vỉ"]), 1))
@@ -120,3 +123,22 @@ def normalize_quantity(name: Column | str, unit: Column | str, value: Column | s
         .when(from_name["value"] == 0, _qty(F.when(v == 0, F.lit(1.0)).otherwise(v), u))
         .otherwise(from_name)
     )
+
+
+def with_quantities(df, name: str, unit: str, value: Column, out: str = "qty"):
+    """Add struct column `out` (value, unit) and `name_qty` (the name-only
+    quantity) to `df`.
+
+    The lower-cased name and unit and the name-only quantity are projected
+    once as columns, so the rule expression refers to them instead of
+    repeating their sub-expressions in every branch; this keeps the plan
+    small to analyze and evaluates each regular expression once per row.
+    """
+    staged = (
+        df.withColumn("_q_s", F.lower(F.coalesce(F.col(name), F.lit(""))))
+        .withColumn("_q_u", F.lower(F.coalesce(F.col(unit), F.lit(""))))
+        .withColumn("_q_v", value.cast("double"))
+    )
+    staged = staged.withColumn("name_qty", name_quantity(F.col("_q_s"), F.col("_q_u")))
+    rule = normalize_quantity(F.col("_q_s"), F.col("_q_u"), F.col("_q_v"), from_name=F.col("name_qty"))
+    return staged.withColumn(out, rule).drop("_q_s", "_q_u", "_q_v")

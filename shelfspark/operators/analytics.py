@@ -73,9 +73,12 @@ def cross_chain_price_compare(catalog: DataFrame) -> DataFrame:
 def ngram_index(catalog: DataFrame) -> DataFrame:
     """Inverted index: per search n-gram, the rows and products carrying it."""
     grams = catalog.select("chain", "sku", F.explode(F.array_distinct("token_ngrams")).alias("ngram"))
-    return grams.groupBy("ngram").agg(
-        F.count("*").cast("bigint").alias("rows"),
-        F.count_distinct("chain", "sku").cast("bigint").alias("products"),
+    # Two plain aggregations (per product, then per n-gram) instead of a
+    # distinct count, so both combine map-side before their shuffles.
+    per_product = grams.groupBy("ngram", "chain", "sku").agg(F.count("*").alias("n"))
+    return per_product.groupBy("ngram").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.count("*").cast("bigint").alias("products"),
         F.array_sort(F.collect_set("chain")).alias("chains"),
     )
 
@@ -126,6 +129,7 @@ def product_identity_clusters(catalog: DataFrame, work_dir: str, max_rounds: int
         nxt = spark.read.parquet(path)
         moved = nxt.filter("moved").limit(1).count()
         labels = nxt.select("node", "label")
+        rounds = r + 1
         if moved == 0:
             break
     sizes = labels.groupBy("label").agg(F.count("*").cast("bigint").alias("cluster_size"))

@@ -21,7 +21,7 @@ from shelfspark.functions.prices import (
     price_columns,
     to_number,
 )
-from shelfspark.functions.quantities import name_quantity, normalize_quantity
+from shelfspark.functions.quantities import name_quantity, with_quantities
 from shelfspark.functions.text import name_ngrams, utrim
 from shelfspark.functions.translate import glossary_translate
 from shelfspark.sources.schemas import CATALOG_FIELDS, CATALOG_KEY
@@ -103,9 +103,12 @@ def latest_listings(bhx_categorized: DataFrame, wm_categorized: DataFrame) -> Da
 # --------------------------------------------------------------------------- #
 def bhx_records(bhx_winners: DataFrame, base_url: str = BHX_BASE_URL) -> DataFrame:
     """BHX listings (one per key) as catalog records, minus the English name."""
-    q = normalize_quantity("name", "unit", to_number("net_unit_value", 0))
-    prices = price_columns(first_price("campaigns", "product_prices"))
-    return bhx_winners.select(
+    q = F.col("qty")
+    prices = price_columns(F.col("_price_block"))
+    staged = with_quantities(bhx_winners, "name", "unit", to_number("net_unit_value", 0)).withColumn(
+        "_price_block", first_price("campaigns", "product_prices")
+    )
+    return staged.select(
         F.col("sku"), "store_id", F.lit("BHX").alias("chain"), "category",
         F.coalesce("name", F.lit("")).alias("name"),
         q["unit"].alias("unit"), q["value"].alias("net_unit_value"),
@@ -130,10 +133,11 @@ def wm_records(wm_winners: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """WM items (one per key) as catalog records, minus the English name."""
     orig = to_number("price", 0)
     sale = to_number("sale_price", 0)
-    q = normalize_quantity("name", "uom", to_number("quantity_per_unit", 1))
+    q = F.col("qty")
     day = local_date("fetched_at", tz)
     media = F.nullif(F.col("media_url"), F.lit(""))
-    return wm_winners.select(
+    staged = with_quantities(wm_winners, "name", "uom", to_number("quantity_per_unit", 1))
+    return staged.select(
         F.col("sku"), "store_id", F.lit("WM").alias("chain"), "category",
         utrim("name").alias("name"),
         F.lower(q["unit"]).alias("unit"), q["value"].alias("net_unit_value"),
@@ -231,7 +235,15 @@ def conformed_records(
     name, with the lookup name and whether a failed translation drops the row."""
     bhx = bhx_records(pick_latest_listing(bhx_categorized.withColumn("sku", F.col("id"))), base_url)
     wm = wm_records(pick_latest_listing(wm_categorized.withColumn("sku", F.col("id"))), tz)
-    return bhx.withColumn("drop_failed", F.lit(False)).unionByName(wm.withColumn("drop_failed", F.lit(True)))
+    return union_feeds(bhx.withColumn("drop_failed", F.lit(False)), wm.withColumn("drop_failed", F.lit(True)))
+
+
+def union_feeds(*feeds: DataFrame) -> DataFrame:
+    """Bag union of feeds (pages, categories, chains) by column name."""
+    out = feeds[0]
+    for f in feeds[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 # --------------------------------------------------------------------------- #
@@ -260,6 +272,23 @@ def upsert_catalog(current: DataFrame, updates: DataFrame) -> DataFrame:
     return merged.select(*CATALOG_KEY, "r.*").select(*CATALOG_FIELDS, "category_slug")
 
 
+def upsert_catalog_for_stores(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """`upsert_catalog` that shuffles only the stores the updates touch.
+
+    Meant for micro-batches that carry a few store snapshots: the rows of
+    untouched stores pass through an anti-join against the (size-checked,
+    usually broadcast) set of touched stores without being shuffled, and only
+    the touched stores' rows are merged by key.
+    """
+    from shelfspark.operators.joins import broadcast_if_small
+
+    touched = broadcast_if_small(updates.select("chain", "store_id").distinct())
+    untouched = current.join(touched, on=["chain", "store_id"], how="left_anti")
+    affected = current.join(touched, on=["chain", "store_id"], how="left_semi")
+    merged = upsert_catalog(affected, updates)
+    return untouched.select(*CATALOG_FIELDS, "category_slug").unionByName(merged)
+
+
 def _update_status(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Each update with its stored row's crawled_at and its fate."""
     stored = current.select(*CATALOG_KEY, F.col("crawled_at").alias("stored_at"), F.lit(True).alias("stored"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.functions.quantities import name_quantity, normalize_quantity
+from shelfspark.functions.quantities import name_quantity, with_quantities
 from shelfspark.functions.prices import first_price, price_columns, to_number
 from shelfspark.functions.text import char_ngrams, tokenize
 from shelfspark.operators import catalog as C
@@ -109,9 +109,8 @@ def _valid_unit_value(L: Landing) -> DataFrame:
 
 def normalize_quantities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Normalized net quantity and unit of every valid listing."""
-    rows = _valid_unit_value(Landing(spark, base_dir))
-    q = normalize_quantity("name", "unit", "value")
-    return rows.select(*LISTING_ID, q["value"].alias("net_unit_value"), q["unit"].alias("unit"))
+    rows = with_quantities(_valid_unit_value(Landing(spark, base_dir)), "name", "unit", F.col("value"))
+    return rows.select(*LISTING_ID, F.col("qty.value").alias("net_unit_value"), F.col("qty.unit").alias("unit"))
 
 
 def extract_name_quantities(spark: SparkSession, base_dir: str) -> DataFrame:

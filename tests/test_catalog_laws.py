@@ -151,3 +151,10 @@ def test_store_export_totals(spark, small):
         assert all(v.product_count == len(v.products) for v in cats.values())
         assert r.summary.categories_count == len(cats)
         assert sorted(r.summary.successful_categories) == sorted(cats)
+
+
+def test_store_scoped_upsert_equals_full_upsert(spark, small):
+    L = Landing(spark, small)
+    a = sorted(map(norm, C.upsert_catalog(L.catalog_base, L.updates).collect()), key=repr)
+    b = sorted(map(norm, C.upsert_catalog_for_stores(L.catalog_base, L.updates).collect()), key=repr)
+    assert a == b

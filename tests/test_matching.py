@@ -104,3 +104,12 @@ def test_rating_update_guards(spark, medium):
         src = hit if applies else old
         assert (r.imageUrl, r.totalScore, r.reviewsCount, r.phone, r.url) == (
             src.imageUrl, src.totalScore, src.reviewsCount, src.phone, src.url)
+
+
+def test_blocking_on_a_shared_column(spark, medium):
+    L = Landing(spark, medium)
+    stores = L.stores.withColumn("zone", F.lit("z"))
+    places = M.dedupe_places(M.filter_places_by_city(L.places)).withColumn("zone", F.lit("z"))
+    blocked = {(r.store_oid, r.place_title, r.score) for r in M.title_similarity_pairs(stores, places, block_on=["zone"]).collect()}
+    plain = {(r.store_oid, r.place_title, r.score) for r in M.title_similarity_pairs(L.stores, places).collect()}
+    assert blocked == plain
