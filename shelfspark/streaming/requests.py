@@ -111,10 +111,11 @@ def run_decode_requests(spark: SparkSession, source: str, out_dir: str) -> tuple
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All per-batch outputs under a folder, without the batch id column."""
     try:
-        df = spark.read.schema(schema + ", batch_id long").parquet(folder)
+        df = spark.read.parquet(folder)
     except Exception:
         return spark.createDataFrame([], schema)
-    return df.drop("batch_id")
+    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
+    return df.select(*cols)
 
 
 def run_dedupe_per_minute(
@@ -123,10 +124,11 @@ def run_dedupe_per_minute(
     """At most one accepted request per (chain, store_id, UTC minute).
 
     The streaming query itself keeps no state: each micro-batch keeps one row
-    per group and appends only groups not already in the output, whose earlier
-    batches it reads back (pruned to this batch's minutes). A late request for
-    a new minute is therefore still admitted, a repeat never is, and memory
-    does not grow with the stream.
+    per group and appends only groups not already in the output. Earlier
+    output is partitioned by the minute's UTC day, so a batch reads back only
+    the days its own requests fall on. A late request for a new minute is
+    therefore still admitted, a repeat never is, and memory does not grow
+    with the stream.
     """
     result_dir = os.path.join(out_dir, "minutes")
     keys = ["chain", "store_id", "minute"]
@@ -138,16 +140,16 @@ def run_dedupe_per_minute(
         first = acc.groupBy(*keys).agg(
             F.min_by(F.struct("msg_id", "task_id"), F.struct("received_at", "msg_id")).alias("r")
         ).select(*keys, "r.msg_id", "r.task_id")
+        first = first.withColumn("day", F.to_date(F.date_format("minute", "yyyy-MM-dd")))
         try:
-            earlier = spark_.read.schema(out_schema + ", batch_id long").parquet(result_dir).filter(
-                F.col("batch_id") < batch_id
+            days = [r.day for r in first.select("day").distinct().collect()]
+            earlier = spark_.read.schema(out_schema + ", batch_id long, day date").parquet(result_dir).filter(
+                (F.col("batch_id") < batch_id) & F.col("day").isin(days)
             ).select(*keys)
-            minutes = first.select("minute").distinct()
-            earlier = earlier.join(minutes, on="minute", how="left_semi")
             fresh = first.join(earlier, on=keys, how="left_anti")
         except Exception:
             fresh = first
-        fresh.write.mode("overwrite").parquet(batch_dir(result_dir, batch_id))
+        fresh.write.mode("overwrite").partitionBy("day").parquet(batch_dir(result_dir, batch_id))
 
     stream = read_stream(spark, source, REQUESTS, max_files_per_trigger)
     run_to_completion(stream.writeStream.foreachBatch(write), os.path.join(out_dir, "_checkpoint"))
