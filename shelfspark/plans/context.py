@@ -127,12 +127,16 @@ class Landing:
     @cached_property
     def bhx_feed(self) -> DataFrame:
         """BHX catalog updates, one per key; failed translations kept as ''."""
-        return C.attach_translations(self.records.filter(F.col("chain") == "BHX"), self.catalog_base, self.translator)
+        recs = C.bhx_records(C.pick_latest_listing(self.bhx_categorized.withColumn("sku", F.col("id"))), self.base_url)
+        recs = stage(recs.withColumn("drop_failed", F.lit(False)), "bhx-records")
+        return C.attach_translations(recs, self.catalog_base, self.translator)
 
     @cached_property
     def wm_feed(self) -> DataFrame:
         """WM catalog updates, one per key; failed fresh translations dropped."""
-        return C.attach_translations(self.records.filter(F.col("chain") == "WM"), self.catalog_base, self.translator)
+        recs = C.wm_records(C.pick_latest_listing(self.wm_categorized.withColumn("sku", F.col("id"))), self.tz)
+        recs = stage(recs.withColumn("drop_failed", F.lit(True)), "wm-records")
+        return C.attach_translations(recs, self.catalog_base, self.translator)
 
     @cached_property
     def updates(self) -> DataFrame:
