@@ -21,10 +21,11 @@ from shelfspark.functions.prices import (
     price_columns,
     to_number,
 )
-from shelfspark.functions.quantities import name_quantity, with_quantities
+from shelfspark.functions.quantities import with_quantities
 from shelfspark.functions.text import name_ngrams, utrim
 from shelfspark.functions.translate import glossary_translate
 from shelfspark.sources.schemas import CATALOG_FIELDS, CATALOG_KEY
+from shelfspark.sources.sinks import write_snapshot
 
 BHX_BASE_URL = "https://www.bachhoaxanh.com"
 LOCAL_TZ = "Asia/Ho_Chi_Minh"
@@ -345,14 +346,8 @@ def price_changes(current: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def write_catalog(catalog: DataFrame, path: str) -> None:
-    """Write a catalog snapshot, one folder per category slug."""
-    catalog.write.mode("errorifexists").partitionBy("category_slug").parquet(path)
-
-
-def name_only_quantities(rows: DataFrame) -> DataFrame:
-    """Quantity read from the name alone, with the landed unit as fallback."""
-    q = name_quantity("name", "unit")
-    return rows.withColumn("name_value", q["value"]).withColumn("name_unit", q["unit"])
+    """Write a catalog snapshot to a new path, one folder per category slug."""
+    write_snapshot(catalog, path, partition_by="category_slug")
 
 
 def write_catalog_overwrite(catalog: DataFrame, path: str) -> None:

@@ -5,13 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfspark.operators import matching as M
 from shelfspark.operators import stores as S
 from shelfspark.plans.context import Landing
 from shelfspark.session import new_run_dir
-from shelfspark.sources.sinks import write_json
+from shelfspark.sources.sinks import write_json, write_snapshot
 from shelfspark.sources.schemas import STORE_FIELDS
 
 
@@ -125,7 +124,7 @@ def update_store_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The store master with matched ratings written back, as a new snapshot."""
     L = Landing(spark, base_dir)
     path = os.path.join(new_run_dir(spark, "store-master"), "stores")
-    _updated(L).select("_id", *STORE_FIELDS).write.mode("errorifexists").parquet(path)
+    write_snapshot(_updated(L).select("_id", *STORE_FIELDS), path)
     return spark.read.parquet(path)
 
 

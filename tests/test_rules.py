@@ -8,7 +8,6 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfspark.functions.prices import discount_percent, effective_price, first_price, price_columns
 from shelfspark.functions.quantities import name_quantity, normalize_quantity
