@@ -25,13 +25,12 @@ def body_variant(body: str = "body"):
     return F.try_parse_json(F.col(body))
 
 
-def parse_ok(kind: str = "kind", body: str = "body"):
-    """True when the body is valid JSON whose top level is an object
-    (or, for WM item pages, an object or an array)."""
-    fc = first_char(body)
+def parse_ok(v, fc, kind: str = "kind"):
+    """True when the body is valid JSON whose top level is an object (or, for
+    WM item pages, an object or an array). `v` is the body as a VARIANT and
+    `fc` its first non-blank character."""
     return F.coalesce(
-        body_variant(body).isNotNull()
-        & ((fc == "{") | ((F.col(kind) == "wm_items") & (fc == "["))),
+        v.isNotNull() & ((fc == "{") | ((F.col(kind) == "wm_items") & (fc == "["))),
         F.lit(False),
     )
 
@@ -55,9 +54,9 @@ def parse_body(kind: str, body: str = "body"):
     return F.from_json(F.col(body), BODY_SCHEMAS[kind])
 
 
-def list_size(kind: str = "kind", body: str = "body"):
-    """Number of elements of the list each kind carries; null when absent."""
-    v = body_variant(body)
+def list_size(v, fc, kind: str = "kind"):
+    """Number of elements of the list each kind carries; null when absent.
+    `v` is the body as a VARIANT and `fc` its first non-blank character."""
 
     def size_at(path: str):
         return F.array_size(F.try_variant_get(v, path, "array<variant>"))
@@ -65,7 +64,7 @@ def list_size(kind: str = "kind", body: str = "body"):
     expr = None
     for k, path in LIST_PATHS.items():
         if k == "wm_items":
-            val = F.when(first_char(body) == "[", size_at("$")).otherwise(size_at(path))
+            val = F.when(fc == "[", size_at("$")).otherwise(size_at(path))
         else:
             val = size_at(path)
         expr = F.when(F.col(kind) == k, val) if expr is None else expr.when(F.col(kind) == k, val)
@@ -80,11 +79,14 @@ def read_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     list, null when the body does not parse or the list is absent).
     """
     p = read_table(spark, base_dir, "payloads")
-    ok = parse_ok()
-    return p.select(
+    # Parse each body once into a column; both tests below read that column.
+    parsed = p.withColumn("_v", body_variant()).withColumn("_fc", first_char())
+    v, fc = F.col("_v"), F.col("_fc")
+    ok = parse_ok(v, fc)
+    return parsed.select(
         "run_id", "chain", "kind", "store_id", "link", "page", "http_status", "fetched_at",
         ok.alias("parse_ok"),
-        F.when(ok, list_size()).cast("bigint").alias("data_rows"),
+        F.when(ok, list_size(v, fc)).cast("bigint").alias("data_rows"),
     )
 
 
