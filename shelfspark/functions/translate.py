@@ -1,6 +1,6 @@
 """Name translation as distributed jobs.
 
-Two translators share one contract: a DataFrame of distinct `name`s in, the
+Two translators share one interface: a DataFrame of distinct `name`s in, the
 same names with `name_en` out, '' meaning the translation failed.
 
 * `glossary_translate` is a word-for-word dictionary translator written as a
