@@ -25,6 +25,8 @@ from shelfspark.functions.quantities import with_quantities
 from shelfspark.functions.text import name_ngrams, utrim
 from shelfspark.functions.translate import glossary_translate
 from shelfspark.sources.schemas import CATALOG_FIELDS, CATALOG_KEY
+from shelfspark.operators.joins import broadcast_if_small
+from shelfspark.session import stage
 from shelfspark.sources.sinks import write_snapshot
 
 BHX_BASE_URL = "https://www.bachhoaxanh.com"
@@ -215,7 +217,12 @@ def attach_translations(records: DataFrame, catalog: DataFrame, translator: Tran
     translation is ''; others keep '' and [].
     """
     keys = records.select("category", "lookup_name").distinct()
-    looked = with_cached_translation(keys, catalog)
+    # Only stored rows whose (category, name) this period asks for are
+    # aggregated; the small lookup result is written once because both the
+    # misses and the join back read it.
+    wanted = broadcast_if_small(keys.select("category", F.col("lookup_name").alias("name")))
+    stored = catalog.join(wanted, on=["category", "name"], how="left_semi")
+    looked = stage(with_cached_translation(keys, stored), "translation-lookup")
     misses = looked.filter(~F.col("cache_hit")).select(F.col("lookup_name").alias("name")).distinct()
     fresh = translator(misses).select(F.col("name").alias("lookup_name"), F.col("name_en").alias("fresh_name_en"))
     hit = F.col("cache_hit")
@@ -281,8 +288,6 @@ def upsert_catalog_for_stores(current: DataFrame, updates: DataFrame) -> DataFra
     usually broadcast) set of touched stores without being shuffled, and only
     the touched stores' rows are merged by key.
     """
-    from shelfspark.operators.joins import broadcast_if_small
-
     touched = broadcast_if_small(updates.select("chain", "store_id").distinct())
     untouched = current.join(touched, on=["chain", "store_id"], how="left_anti")
     affected = current.join(touched, on=["chain", "store_id"], how="left_semi")
