@@ -1,9 +1,10 @@
 """Validation, page trimming and listing extraction from landed payloads.
 
 The payload table is the largest input. Each job filters on `kind` first (a
-pushed-down Parquet predicate), keeps request context in plain columns, and
-parses a body with its explicit schema only after one row per page has been
-chosen, so every body is parsed once.
+pushed-down Parquet predicate) and keeps request context in plain columns.
+Product pages are validated (one VARIANT parse) and parsed with their
+explicit schema only after one row per page has been chosen, so losing and
+repeated rows are never parsed.
 """
 
 from __future__ import annotations
