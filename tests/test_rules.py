@@ -214,3 +214,68 @@ def test_validation_codes(spark):
     df = spark.createDataFrame(rows, PAYLOADS)
     got = [r.error for r in validate_payloads(df).orderBy("page").collect()]
     assert got == [None, "code", "code", None, "code", None, "no_data", "no_data", "no_data", "http"]
+
+
+def _catalog_row(spark, rows):
+    import datetime as dt
+
+    from shelfspark.sources.schemas import CATALOG_FIELDS
+
+    full = []
+    for r in rows:
+        base = {f: None for f in CATALOG_FIELDS}
+        base.update(r)
+        base["crawled_at"] = dt.datetime(2026, 3, 1, 0, 0, r.get("day", 1))
+        full.append(tuple(base[f] for f in CATALOG_FIELDS))
+    schema = (
+        "sku string, store_id string, chain string, category string, name string, name_en string, "
+        "token_ngrams array<string>, unit string, net_unit_value double, price double, sys_price double, "
+        "discount_percent double, date_begin string, date_end string, url string, image string, "
+        "promotion string, crawled_at timestamp"
+    )
+    return spark.createDataFrame(full, schema)
+
+
+def test_upsert_semantics(spark):
+    from shelfspark.operators.catalog import category_slug, upsert_catalog
+
+    key = {"sku": "1", "store_id": "s", "chain": "BHX"}
+    stored = _catalog_row(spark, [
+        dict(key, category="Milk", price=100.0, name="a", day=1),
+        dict(key, category="Snacks", price=5.0, name="kept", day=1),  # same sku in a second category
+        dict(key, sku="2", category="Milk", price=7.0, name="newer", day=9),
+    ]).withColumn("category_slug", category_slug())
+    updates = _catalog_row(spark, [
+        dict(key, category="Milk", price=None, name="b", day=2),       # null price overwrites
+        dict(key, sku="2", category="Milk", price=8.0, name="older", day=3),  # stored row is newer
+        dict(key, sku="3", category="Milk", price=9.0, name="new", day=3),
+    ])
+    out = {(r.sku, r.category): (r.price, r.name) for r in upsert_catalog(stored, updates).collect()}
+    assert out == {
+        ("1", "Milk"): (None, "b"),
+        ("1", "Snacks"): (5.0, "kept"),
+        ("2", "Milk"): (7.0, "newer"),
+        ("3", "Milk"): (9.0, "new"),
+    }
+
+
+def test_page_choice_among_repeats(spark):
+    import datetime as dt
+
+    t1, t2 = dt.datetime(2026, 3, 2, 0, 0, 1), dt.datetime(2026, 3, 2, 0, 0, 2)
+
+    def row(t, body):
+        return ("r", "BHX", "bhx_products", "1", 3, 0, 0, "/a", 1, 200, t, body)
+
+    # Made-up pages: an exact repeat, an older copy and two bodies tied on time.
+    rows = [
+        row(t1, _products(1, 1)),
+        row(t2, json.dumps({"data": {"total": 2, "products": [{"id": "7"}, {"id": "8"}]}})),
+        row(t2, json.dumps({"data": {"total": 2, "products": [{"id": "9"}, {"id": "8"}]}})),
+        row(t2, json.dumps({"data": {"total": 2, "products": [{"id": "9"}, {"id": "8"}]}})),
+    ]
+    df = spark.createDataFrame(rows, PAYLOADS)
+    from shelfspark.operators.ingest import explode_bhx_products
+
+    got = [r.id for r in explode_bhx_products(df).orderBy("pos").collect()]
+    assert got == ["9", "8"]
