@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.prices import is_bad_number
 from shelfspark.functions.text import is_blank, utrim
-from shelfspark.sources.tables import body_variant, first_char, parse_body
+from shelfspark.sources.tables import body_variant, closes, first_char, last_char, parse_body
 
 CONTEXT = ["run_id", "chain", "kind", "store_id", "link", "page", "fetched_at"]
 
@@ -22,17 +22,17 @@ CONTEXT = ["run_id", "chain", "kind", "store_id", "link", "page", "fetched_at"]
 # --------------------------------------------------------------------------- #
 # Validation
 # --------------------------------------------------------------------------- #
-def payload_error(v: Column, fc: Column) -> Column:
+def payload_error(v: Column, fc: Column, lc: Column) -> Column:
     """Why a landed response cannot be used, or null when it can.
 
-    `v` is the body parsed as a VARIANT (null when not valid JSON) and `fc`
-    its first non-blank character. 'http' for a failed call; 'no_data' when
+    `v` is the body parsed as a VARIANT (null when not valid JSON), `fc` and
+    `lc` its first and last non-blank characters. 'http' for a failed call; 'no_data' when
     the body is not valid JSON of the right shape or has no `data` member (a
     bare WM item array has data); 'code' when a menu's code is not the number
     0 or a WM category tree's code is not exactly 'S200'.
     """
     kind = F.col("kind")
-    shape_ok = v.isNotNull() & ((fc == "{") | ((kind == "wm_items") & (fc == "[")))
+    shape_ok = v.isNotNull() & closes(fc, lc) & ((fc == "{") | ((kind == "wm_items") & (fc == "[")))
     bare_items = (kind == "wm_items") & (fc == "[")
     data = F.try_variant_get(v, "$.data", "variant")
     no_data = data.isNull() | F.is_variant_null(data)
@@ -52,8 +52,13 @@ def payload_error(v: Column, fc: Column) -> Column:
 def with_error(payloads: DataFrame) -> DataFrame:
     """Add the validation `error`. The body is parsed once into a column that
     the error expression references, never re-parsed per test."""
-    parsed = payloads.withColumn("_v", body_variant()).withColumn("_fc", first_char())
-    return parsed.withColumn("error", payload_error(F.col("_v"), F.col("_fc"))).drop("_v", "_fc")
+    parsed = (
+        payloads.withColumn("_v", body_variant())
+        .withColumn("_fc", first_char())
+        .withColumn("_lc", last_char())
+    )
+    error = payload_error(F.col("_v"), F.col("_fc"), F.col("_lc"))
+    return parsed.withColumn("error", error).drop("_v", "_fc", "_lc")
 
 
 def validate_payloads(payloads: DataFrame) -> DataFrame:

@@ -20,17 +20,29 @@ def first_char(body: str = "body"):
     return F.regexp_extract(F.col(body), r"^\s*(\S)", 1)
 
 
+def last_char(body: str = "body"):
+    """Last non-blank character of a body ('' when none)."""
+    return F.regexp_extract(F.col(body), r"(\S)\s*$", 1)
+
+
+def closes(fc, lc):
+    """The body ends with the bracket that closes its opening one. Spark's
+    JSON parser stops after the first complete value, so this rejects text
+    trailing a complete object or array."""
+    return ((fc == "{") & (lc == "}")) | ((fc == "[") & (lc == "]"))
+
+
 def body_variant(body: str = "body"):
     """The body as a VARIANT; null when it is not valid JSON."""
     return F.try_parse_json(F.col(body))
 
 
-def parse_ok(v, fc, kind: str = "kind"):
+def parse_ok(v, fc, lc, kind: str = "kind"):
     """True when the body is valid JSON whose top level is an object (or, for
-    WM item pages, an object or an array). `v` is the body as a VARIANT and
-    `fc` its first non-blank character."""
+    WM item pages, an object or an array). `v` is the body as a VARIANT, `fc`
+    and `lc` its first and last non-blank characters."""
     return F.coalesce(
-        v.isNotNull() & ((fc == "{") | ((F.col(kind) == "wm_items") & (fc == "["))),
+        v.isNotNull() & closes(fc, lc) & ((fc == "{") | ((F.col(kind) == "wm_items") & (fc == "["))),
         F.lit(False),
     )
 
@@ -80,9 +92,9 @@ def read_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     p = read_table(spark, base_dir, "payloads")
     # Parse each body once into a column; both tests below read that column.
-    parsed = p.withColumn("_v", body_variant()).withColumn("_fc", first_char())
+    parsed = p.withColumn("_v", body_variant()).withColumn("_fc", first_char()).withColumn("_lc", last_char())
     v, fc = F.col("_v"), F.col("_fc")
-    ok = parse_ok(v, fc)
+    ok = parse_ok(v, fc, F.col("_lc"))
     return parsed.select(
         "run_id", "chain", "kind", "store_id", "link", "page", "http_status", "fetched_at",
         ok.alias("parse_ok"),

@@ -210,10 +210,11 @@ def test_validation_codes(spark):
         _payload("r", 8, 200, '{"data": null}'),
         _payload("r", 9, 200, '{"data": {"products": [{"id": "1"'),  # deliberately truncated
         _payload("r", 10, 429, '<html>'),
+        _payload("r", 11, 200, '{"data": {"products": []}} trailing'),  # made-up body with trailing text
     ]
     df = spark.createDataFrame(rows, PAYLOADS)
     got = [r.error for r in validate_payloads(df).orderBy("page").collect()]
-    assert got == [None, "code", "code", None, "code", None, "no_data", "no_data", "no_data", "http"]
+    assert got == [None, "code", "code", None, "code", None, "no_data", "no_data", "no_data", "http", "no_data"]
 
 
 def _catalog_row(spark, rows):
