@@ -280,15 +280,21 @@ def upsert_catalog(current: DataFrame, updates: DataFrame) -> DataFrame:
     return merged.select(*CATALOG_KEY, "r.*").select(*CATALOG_FIELDS, "category_slug")
 
 
-def upsert_catalog_for_stores(current: DataFrame, updates: DataFrame) -> DataFrame:
+def upsert_catalog_for_stores(
+    current: DataFrame, updates: DataFrame, stores: DataFrame | None = None
+) -> DataFrame:
     """`upsert_catalog` that shuffles only the stores the updates touch.
 
     Meant for micro-batches that carry a few store snapshots: the rows of
     untouched stores pass through an anti-join against the (size-checked,
     usually broadcast) set of touched stores without being shuffled, and only
-    the touched stores' rows are merged by key.
+    the touched stores' rows are merged by key. `stores` may give a cheaper
+    superset of the touched (chain, store_id) pairs, such as those of the
+    already written conformed records; extra stores only pass through the
+    merge unchanged.
     """
-    touched = broadcast_if_small(updates.select("chain", "store_id").distinct())
+    source = stores if stores is not None else updates
+    touched = broadcast_if_small(source.select("chain", "store_id").distinct())
     untouched = current.join(touched, on=["chain", "store_id"], how="left_anti")
     affected = current.join(touched, on=["chain", "store_id"], how="left_semi")
     merged = upsert_catalog(affected, updates)

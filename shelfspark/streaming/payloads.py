@@ -113,7 +113,7 @@ def stream_catalog(
         base = current(spark_, batch_id)
         L = Landing(spark_, tables_dir, base_url, tz, tables={"payloads": df, "catalog_base": base})
         path = batch_dir(snaps, batch_id)
-        C.write_catalog_overwrite(C.upsert_catalog_for_stores(base, L.updates), path)
+        C.write_catalog_overwrite(C.upsert_catalog_for_stores(base, L.updates, stores=L.records), path)
         commit(spark_, log_dir, batch_id, path)
 
     stream = _payload_stream(spark, source, max_files_per_trigger)

@@ -158,3 +158,10 @@ def test_store_scoped_upsert_equals_full_upsert(spark, small):
     a = sorted(map(norm, C.upsert_catalog(L.catalog_base, L.updates).collect()), key=repr)
     b = sorted(map(norm, C.upsert_catalog_for_stores(L.catalog_base, L.updates).collect()), key=repr)
     assert a == b
+
+
+def test_store_scoped_upsert_with_a_superset_of_stores(spark, small):
+    L = Landing(spark, small)
+    a = sorted(map(norm, C.upsert_catalog(L.catalog_base, L.updates).collect()), key=repr)
+    b = sorted(map(norm, C.upsert_catalog_for_stores(L.catalog_base, L.updates, stores=L.records).collect()), key=repr)
+    assert a == b
