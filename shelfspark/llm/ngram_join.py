@@ -8,9 +8,10 @@ given share. The join finds every such link that can join two groups:
 2. All sets follow one global order, rare n-grams first. Two sets that overlap
    by a share t must meet within their first n - ceil(t n) + 1 n-grams; only
    those are shuffled.
-3. Where several nodes meet at an n-gram, each is first compared with the least
-   of them. Groups of near copies collapse here, in linear work. Pairs that
-   still lie in different components are then compared one by one.
+3. Where several nodes meet at an n-gram, the least of them is the others'
+   pivot. Each node is first compared with the pivot it meets most often, so
+   groups of near copies collapse in linear work. Pairs that still lie in
+   different components are then compared one by one.
 4. A comparison walks a prefix tree of the candidates' ordered sets. Sets that
    begin alike share the overlap counted so far, and a subtree is left as soon
    as the n-grams that remain can't reach the needed overlap.
@@ -54,6 +55,18 @@ def ngram_set(text: str | None, n: int) -> np.ndarray:
     return np.unique(grams)
 
 
+def packed(grams: np.ndarray) -> bytes:
+    """The upper six bytes of each hash, which keep their order and are enough to
+    tell the n-grams of two documents apart; a quarter less to write and move."""
+    return grams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def unpacked(raw: bytes) -> np.ndarray:
+    wide = np.zeros((len(raw) // 6, 8), np.uint8)
+    wide[:, 2:] = np.frombuffer(raw, np.uint8).reshape(-1, 6)
+    return wide.view("<u8").ravel()
+
+
 def needed_overlap(a: int, b: int, percent: int) -> int:
     """Least common n-grams of sets of these sizes whose Jaccard similarity is `percent` or more."""
     return -(-percent * (a + b) // (100 + percent))
@@ -98,8 +111,8 @@ def _sets(n: int):
             sizes, nodes, grams = [], [], []
             for text in batch.column("text").to_pylist():
                 s = ngram_set(text, n)
-                raw = s.tobytes()
-                node = xxhash.xxh3_64_intdigest(raw) - (1 << 63) if len(s) else None
+                raw = packed(s)
+                node = xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None
                 sizes.append(len(s))
                 nodes.append(node)
                 grams.append(raw if len(s) and node not in seen else None)
@@ -115,7 +128,7 @@ def _sets(n: int):
 def _repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """N-grams that several sets of a batch hold, with their number."""
     for batch in batches:
-        every = np.frombuffer(b"".join(batch.column("grams").to_pylist()), np.uint64)
+        every = unpacked(b"".join(batch.column("grams").to_pylist()))
         grams, count = np.unique(every, return_counts=True)
         some = count > 1
         yield pa.RecordBatch.from_arrays([pa.array(grams[some].view(np.int64)), pa.array(count[some])], ["gram", "sets"])
@@ -129,7 +142,7 @@ def _prefixes(percent: int, frequent, meeting: int):
         for batch in batches:
             grams, parts, sizes, nodes = [], [], [], []
             for node, raw in zip(batch.column("node").to_pylist(), batch.column("grams").to_pylist()):
-                s = np.frombuffer(raw, np.uint64)
+                s = unpacked(raw)
                 keep = len(s) - -(-percent * len(s) // 100) + 1
                 rank = np.zeros(len(s), np.int64)
                 if len(known):
@@ -171,8 +184,8 @@ def _compare(percent: int):
             runs = [0, *(np.flatnonzero(a[1:] != a[:-1]) + 1).tolist(), len(a)] if len(a) else [0]
             yes: list[bool] = []
             for lo, hi in zip(runs, runs[1:]):
-                probe = np.frombuffer(probes[lo].as_py(), np.uint64)
-                yes += linked(probe, [np.frombuffer(m, np.uint64) for m in members[lo:hi]], percent)
+                probe = unpacked(probes[lo].as_py())
+                yes += linked(probe, [unpacked(m) for m in members[lo:hi]], percent)
             keep = np.array(yes, bool)
             yield pa.RecordBatch.from_arrays([pa.array(a[keep]), pa.array(b[keep])], ["a", "b"])
 
@@ -229,7 +242,9 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, meeting: int
     stars = met.filter("node <> pivot").filter(alike).select(F.col("pivot").alias("a"), F.col("node").alias("b"))
     heads = met.filter("hot and node = pivot")
     least = heads.groupBy("gram").agg(F.min("node").alias("a"))
-    stars = stars.union(heads.join(least, "gram").filter("a <> node").select("a", F.col("node").alias("b"))).distinct()
+    stars = stars.union(heads.join(least, "gram").filter("a <> node").select("a", F.col("node").alias("b")))
+    # Each node is held against the one it meets most often.
+    stars = stars.groupBy("a", "b").count().groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
     near = _links(stars, sets, percent)
 
     found = connected_components(near)
