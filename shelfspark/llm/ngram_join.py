@@ -6,8 +6,8 @@ given share. The join finds every such link that can join two groups:
 1. Each text becomes a sorted set of 64-bit n-gram hashes. Texts with equal
    sets are one node, so exact copies cost one row each and no pairs.
 2. All sets follow one global order, rare n-grams first. Two sets that overlap
-   by a share t must meet within their first n - ceil(t n) + 1 n-grams; only
-   those are shuffled.
+   by a share t have k in common among their first n - ceil(t n) + k n-grams;
+   only those are shuffled.
 3. Where several nodes meet at an n-gram, the least of them is the others'
    pivot. Each node is first compared with the pivot it meets most often, so
    groups of near copies collapse in linear work. Pairs that still lie in
@@ -34,6 +34,9 @@ from shelfspark.session import stage
 
 #: N-grams whose frequency is told to every task, which puts them last in order.
 FREQUENT = 1 << 17
+#: N-grams that two similar sets must share among the first ones; more shut out
+#: pairs that have a line in common, at the cost of as many rows for each set.
+SHARED = 16
 #: Nodes that meet at one n-gram in one task; more are split over several.
 MEETING = 50_000
 #: Bits of the filter that keeps sets no candidate pair asks for from the shuffle.
@@ -143,7 +146,8 @@ def _prefixes(percent: int, frequent, meeting: int):
             grams, parts, sizes, nodes = [], [], [], []
             for node, raw in zip(batch.column("node").to_pylist(), batch.column("grams").to_pylist()):
                 s = unpacked(raw)
-                keep = len(s) - -(-percent * len(s) // 100) + 1
+                least = -(-percent * len(s) // 100)
+                keep = len(s) - least + min(SHARED, least)
                 rank = np.zeros(len(s), np.int64)
                 if len(known):
                     at = np.minimum(np.searchsorted(known, s), len(known) - 1)
@@ -255,7 +259,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, meeting: int
     x, y = open_.alias("x"), open_.alias("y")
     rest = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component")) & (F.col("x.node") < F.col("y.node"))
                   & F.expr(f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"))
-    rest = rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(near, ["a", "b"], "left_anti")
+    need = F.least(F.lit(SHARED), F.ceil(percent * F.least("x.size", "y.size") / 100))
+    rest = rest.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"), need.alias("need")).count().filter("count >= need").select("a", "b")
     groups = connected_components(near.union(_links(rest, sets, percent)))
 
     ids = rows.groupBy("node").agg(F.min("doc_id").alias("first_id")).filter("node is not null")
