@@ -7,6 +7,9 @@ Patterns search the lower-cased name; the first rule that applies wins.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,8 +28,14 @@ PLAIN = r"(?U)" + NUM + r"\s*(g|ml|lít|kg|gói|l)\b"
 BOX_COUNT = {"hộp": r"(?U)hộp\s*(\d+)", "vỉ": r"(?U)vỉ\s*(\d+)"}
 
 
+#: Every decimal digit of Unicode, which the patterns match, and the ASCII digit of its value.
+_DIGITS = [chr(i) for i in range(128, sys.maxunicode) if unicodedata.category(chr(i)) == "Nd"]
+_VALUES = "".join(str(unicodedata.digit(d)) for d in _DIGITS)
+
+
 def _num(c: Column) -> Column:
-    return c.try_cast("double")
+    foreign = c.rlike(r"[^\x00-\x7F]")
+    return F.when(foreign, F.translate(c, "".join(_DIGITS), _VALUES)).otherwise(c).try_cast("double")
 
 
 def _found(s: Column, pattern: str) -> Column:

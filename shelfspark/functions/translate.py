@@ -21,7 +21,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.operators.joins import broadcast_if_small
 
 # Ship this module's task code by value, so Python workers need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,7 +43,7 @@ def glossary_translate(names: DataFrame, glossary: DataFrame) -> DataFrame:
             F.filter(F.split(F.lower(F.coalesce("name", F.lit(""))), r"(?U)\s+"), lambda t: t != "")
         ).alias("i", "tok"),
     )
-    gl = broadcast_if_small(
+    gl = (
         glossary.select(F.col("word").alias("tok"), "english", F.lit(True).alias("known"))
     )
     joined = toks.join(gl, on="tok", how="left")

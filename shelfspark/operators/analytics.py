@@ -3,12 +3,12 @@ identities and approximate summaries."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import name_ngrams, utrim
+from shelfspark.operators.graph import connected_components
+from shelfspark.session import stage
 
 
 def store_category_price_stats(catalog: DataFrame) -> DataFrame:
@@ -100,38 +100,18 @@ def ngram_product_search(catalog: DataFrame, q: str = "fresh milk", k: int = 20)
     )
 
 
-def product_identity_clusters(catalog: DataFrame, work_dir: str, max_rounds: int = 100) -> DataFrame:
+def product_identity_clusters(catalog: DataFrame) -> DataFrame:
     """Connected components of products (chain, sku) linked by a shared English name.
 
-    Min-label propagation over the product-name bipartite graph: every round
-    each name takes the least label of its products and each product the
-    least label of its names. Each round's labels are written to `work_dir`
-    to cut the lineage; rounds stop when no label changes. The final label is
-    the least 'chain|sku' of the component.
+    Each name links its products to the least of them, which connects them with
+    one link each. cluster_id is the least 'chain|sku' of the component.
     """
-    spark = catalog.sparkSession
     node = F.concat_ws("|", "chain", "sku")
-    key = F.lower(utrim("name_en"))
-    nodes = catalog.select(node.alias("node")).distinct()
-    edges = catalog.filter(key != "").select(node.alias("node"), key.alias("key")).distinct()
-    edges_path = os.path.join(work_dir, "edges")
-    edges.write.parquet(edges_path)
-    edges = spark.read.parquet(edges_path)
-    labels = nodes.select("node", F.col("node").alias("label"))
-    for r in range(max_rounds):
-        by_name = edges.join(labels, on="node").groupBy("key").agg(F.min("label").alias("nl"))
-        by_node = edges.join(by_name, on="key").groupBy("node").agg(F.min("nl").alias("nl"))
-        nxt = labels.join(by_node, on="node", how="left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("moved")
-        )
-        path = os.path.join(work_dir, f"labels_{r}")
-        nxt.write.parquet(path)
-        nxt = spark.read.parquet(path)
-        moved = nxt.filter("moved").limit(1).count()
-        labels = nxt.select("node", "label")
-        rounds = r + 1
-        if moved == 0:
-            break
+    named = catalog.select(node.alias("node"), F.lower(utrim("name_en")).alias("key")).distinct()
+    named = stage(named, "named-products")
+    first = named.filter("key <> ''").groupBy("key").agg(F.min("node").alias("a"))
+    found = connected_components(named.join(first, "key").select("a", F.col("node").alias("b")))
+    labels = named.select("node").distinct().join(found, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
     sizes = labels.groupBy("label").agg(F.count("*").cast("bigint").alias("cluster_size"))
     return labels.join(sizes, on="label").select(
         F.substring_index("node", "|", 1).alias("chain"),

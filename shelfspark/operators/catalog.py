@@ -25,7 +25,6 @@ from shelfspark.functions.quantities import with_quantities
 from shelfspark.functions.text import name_ngrams, utrim
 from shelfspark.functions.translate import glossary_translate
 from shelfspark.sources.schemas import CATALOG_FIELDS, CATALOG_KEY
-from shelfspark.operators.joins import broadcast_if_small
 from shelfspark.session import stage
 from shelfspark.sources.sinks import write_snapshot
 
@@ -220,7 +219,7 @@ def attach_translations(records: DataFrame, catalog: DataFrame, translator: Tran
     # Only stored rows whose (category, name) this period asks for are
     # aggregated; the small lookup result is written once because both the
     # misses and the join back read it.
-    wanted = broadcast_if_small(keys.select("category", F.col("lookup_name").alias("name")))
+    wanted = keys.select("category", F.col("lookup_name").alias("name"))
     stored = catalog.join(wanted, on=["category", "name"], how="left_semi")
     looked = stage(with_cached_translation(keys, stored), "translation-lookup")
     misses = looked.filter(~F.col("cache_hit")).select(F.col("lookup_name").alias("name")).distinct()
@@ -294,7 +293,7 @@ def upsert_catalog_for_stores(
     merge unchanged.
     """
     source = stores if stores is not None else updates
-    touched = broadcast_if_small(source.select("chain", "store_id").distinct())
+    touched = source.select("chain", "store_id").distinct()
     untouched = current.join(touched, on=["chain", "store_id"], how="left_anti")
     affected = current.join(touched, on=["chain", "store_id"], how="left_semi")
     merged = upsert_catalog(affected, updates)

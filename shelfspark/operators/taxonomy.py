@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.text import utrim
 from shelfspark.operators.ingest import latest_per, usable
-from shelfspark.operators.joins import broadcast_if_small
 from shelfspark.sources.tables import parse_body
 
 
@@ -97,7 +96,7 @@ def menu_nodes(bhx_menu: DataFrame, wm_tree: DataFrame) -> DataFrame:
 
 def map_categories(nodes: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Inner join of menu nodes with the taxonomy on chain and exact label."""
-    tax = broadcast_if_small(taxonomy.select("chain", "source_name", "category"))
+    tax = taxonomy.select("chain", "source_name", "category")
     return nodes.join(tax, on=["chain", "source_name"], how="inner").select(
         "chain", "run_id", "store_id", "menu_pos", "child_pos", "link",
         "source_name", "category", "parent_menu",
@@ -159,7 +158,7 @@ def unmapped_labels(payloads: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Labels with no exact taxonomy match: how widely they occur and the
     category of a label equal after trimming and lower-casing, if any."""
     nodes = menu_nodes(flatten_bhx_menus(payloads), flatten_wm_categories(payloads))
-    tax = broadcast_if_small(taxonomy.select("chain", "source_name", "category"))
+    tax = taxonomy.select("chain", "source_name", "category")
     missing = nodes.join(tax.select("chain", "source_name"), on=["chain", "source_name"], how="left_anti")
     counts = missing.groupBy("chain", "source_name").agg(
         F.countDistinct("run_id").alias("runs"), F.countDistinct("store_id").alias("stores")
@@ -168,7 +167,7 @@ def unmapped_labels(payloads: DataFrame, taxonomy: DataFrame) -> DataFrame:
         "chain", F.lower(utrim("source_name")).alias("loose"), "category"
     ).groupBy("chain", "loose").agg(F.min("category").alias("near_category"))
     return counts.withColumn("loose", F.lower(utrim("source_name"))).join(
-        broadcast_if_small(loose), on=["chain", "loose"], how="left"
+        loose, on=["chain", "loose"], how="left"
     ).select(
         "chain", "source_name", F.col("runs").cast("bigint"), F.col("stores").cast("bigint"), "near_category"
     )

@@ -9,7 +9,6 @@ from shelfspark.operators import analytics as A
 from shelfspark.operators import taxonomy as X
 from shelfspark.operators.learn import predict_categories as predict
 from shelfspark.plans.context import Landing
-from shelfspark.session import new_run_dir
 
 
 def _refreshed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,7 +47,7 @@ def ngram_product_search(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def product_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Connected components of products sharing an English name."""
-    return A.product_identity_clusters(_refreshed(spark, base_dir), new_run_dir(spark, "identity-clusters"))
+    return A.product_identity_clusters(_refreshed(spark, base_dir))
 
 
 def approx_distinct_products(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from shelfspark.operators import taxonomy as X
 from shelfspark.operators.ingest import explode_bhx_products, latest_per, usable
 from shelfspark.plans.context import Landing
 from shelfspark.session import new_run_dir
-from shelfspark.sources.sinks import write_json
+from shelfspark.sources.sinks import read_json, write_json
 
 
 def _subcategories(L: Landing) -> DataFrame:
@@ -49,7 +49,7 @@ def store_export(spark: SparkSession, base_dir: str) -> DataFrame:
     doc = _store_export(Landing(spark, base_dir))
     path = os.path.join(new_run_dir(spark, "store-export"), "stores")
     write_json(doc, path)
-    return spark.read.schema(doc.schema).json(path)
+    return read_json(spark, path, doc.schema)
 
 
 def crawl_run_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from shelfspark.operators.analytics import product_identity_clusters
 from shelfspark.plans import analytics_jobs as A
 from shelfspark.plans import catalog_jobs as J
 from shelfspark.plans.context import Landing
-from shelfspark.session import new_run_dir
 from shelfspark.sources.schemas import CATALOG_KEY
 
 
@@ -97,7 +96,7 @@ def test_clusters_equal_union_find(spark, small):
     cat = Landing(spark, small).refreshed
     rows = [(r.chain, r.sku, r.name_en) for r in cat.select("chain", "sku", "name_en").collect()]
     want = union_find_clusters(rows)
-    got = product_identity_clusters(cat, new_run_dir(spark, "test-clusters"))
+    got = product_identity_clusters(cat)
     got = {f"{r.chain}|{r.sku}": (r.cluster_id, r.cluster_size) for r in got.collect()}
     assert got == want
 
@@ -165,3 +164,28 @@ def test_store_scoped_upsert_with_a_superset_of_stores(spark, small):
     a = sorted(map(norm, C.upsert_catalog(L.catalog_base, L.updates).collect()), key=repr)
     b = sorted(map(norm, C.upsert_catalog_for_stores(L.catalog_base, L.updates, stores=L.records).collect()), key=repr)
     assert a == b
+
+
+def test_long_chain_of_links_is_one_component(spark):
+    from shelfspark.operators.graph import connected_components
+
+    chain = spark.range(300).selectExpr("id as a", "id + 1 as b")
+    got = connected_components(chain.union(spark.sql("select 900L, 901L"))).collect()
+    assert {r.node: r.component for r in got} == {i: 0 for i in range(301)} | {900: 900, 901: 900}
+
+
+def test_foreign_digits_are_numbers(spark):
+    from pyspark.sql import functions as F
+
+    from shelfspark.functions.quantities import _num
+
+    row = spark.sql("select '５００' as a, '1.5' as b, '٣' as c").select(*[_num(F.col(c)) for c in "abc"]).first()
+    assert tuple(row) == (500.0, 1.5, 3.0)
+
+
+def test_json_keeps_microseconds(spark, tmp_path):
+    from shelfspark.sources.sinks import read_json, write_json
+
+    rows = spark.sql("select timestamp'2026-03-02 10:11:12.954587' as t")
+    write_json(rows, str(tmp_path / "out"))
+    assert read_json(spark, str(tmp_path / "out"), rows.schema).collect() == rows.collect()
