@@ -64,7 +64,7 @@ def packed(grams: np.ndarray) -> bytes:
     return grams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
 
 
-def unpacked(raw: bytes) -> np.ndarray:
+def unpacked(raw: bytes | memoryview) -> np.ndarray:
     wide = np.zeros((len(raw) // 6, 8), np.uint8)
     wide[:, 2:] = np.frombuffer(raw, np.uint8).reshape(-1, 6)
     return wide.view("<u8").ravel()
@@ -112,8 +112,8 @@ def _sets(n: int):
         seen: set[int] = set()
         for batch in batches:
             sizes, nodes, grams = [], [], []
-            for text in batch.column("text").to_pylist():
-                s = ngram_set(text, n)
+            for text in batch.column("text"):
+                s = ngram_set(text.as_py(), n)
                 raw = packed(s)
                 node = xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None
                 sizes.append(len(s))
@@ -131,10 +131,16 @@ def _sets(n: int):
 def _repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """N-grams that several sets of a batch hold, with their number."""
     for batch in batches:
-        every = unpacked(b"".join(batch.column("grams").to_pylist()))
-        grams, count = np.unique(every, return_counts=True)
-        some = count > 1
-        yield pa.RecordBatch.from_arrays([pa.array(grams[some].view(np.int64)), pa.array(count[some])], ["gram", "sets"])
+        sets = batch.column("grams")
+        if not len(sets):
+            continue
+        # The sets lie end to end in one buffer; sorting them in place needs no copies.
+        _, ends, raw = sets.buffers()
+        ends = np.frombuffer(ends, np.int32)[sets.offset : sets.offset + len(sets) + 1]
+        every = unpacked(memoryview(raw)[ends[0] : ends[-1]])
+        every.sort()
+        grams, again = np.unique(every[1:][every[1:] == every[:-1]], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(again + 1)], ["gram", "sets"])
 
 
 def _prefixes(percent: int, frequent, meeting: int):
@@ -144,8 +150,8 @@ def _prefixes(percent: int, frequent, meeting: int):
         known, count = frequent.value
         for batch in batches:
             grams, parts, sizes, nodes = [], [], [], []
-            for node, raw in zip(batch.column("node").to_pylist(), batch.column("grams").to_pylist()):
-                s = unpacked(raw)
+            for node, raw in zip(batch.column("node").to_pylist(), batch.column("grams")):
+                s = unpacked(raw.as_py())
                 least = -(-percent * len(s) // 100)
                 keep = len(s) - least + min(SHARED, least)
                 rank = np.zeros(len(s), np.int64)
