@@ -2,7 +2,7 @@
 
 The payload table is the largest input. Each job filters on `kind` first (a
 pushed-down Parquet predicate) and keeps request context in plain columns.
-Product pages are validated (one VARIANT parse) and parsed with their
+Product pages are validated and parsed with their
 explicit schema only after one row per page has been chosen, so losing and
 repeated rows are never parsed.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.prices import is_bad_number
 from shelfspark.functions.text import is_blank, utrim
-from shelfspark.sources.tables import body_variant, closes, first_char, last_char, parse_body
+from shelfspark.sources.tables import first_char, parse_body, parse_ok
 
 CONTEXT = ["run_id", "chain", "kind", "store_id", "link", "page", "fetched_at"]
 
@@ -22,26 +22,24 @@ CONTEXT = ["run_id", "chain", "kind", "store_id", "link", "page", "fetched_at"]
 # --------------------------------------------------------------------------- #
 # Validation
 # --------------------------------------------------------------------------- #
-def payload_error(v: Column, fc: Column, lc: Column) -> Column:
+def payload_error() -> Column:
     """Why a landed response cannot be used, or null when it can.
 
-    `v` is the body parsed as a VARIANT (null when not valid JSON), `fc` and
-    `lc` its first and last non-blank characters. 'http' for a failed call; 'no_data' when
-    the body is not valid JSON of the right shape or has no `data` member (a
-    bare WM item array has data); 'code' when a menu's code is not the number
-    0 or a WM category tree's code is not exactly 'S200'.
+    'http' for a failed call; 'no_data' when the body is not valid JSON of the
+    right shape or has no `data` member (a bare WM item array has data); 'code'
+    when a menu's code is not the number 0 or a WM category tree's code is not
+    exactly 'S200'.
     """
     kind = F.col("kind")
-    shape_ok = v.isNotNull() & closes(fc, lc) & ((fc == "{") | ((kind == "wm_items") & (fc == "[")))
-    bare_items = (kind == "wm_items") & (fc == "[")
-    data = F.try_variant_get(v, "$.data", "variant")
-    no_data = data.isNull() | F.is_variant_null(data)
-    code_json = F.to_json(F.try_variant_get(v, "$.code", "variant"))
-    menu_code_ok = F.coalesce(code_json.try_cast("double") == 0, F.lit(False))
-    tree_code_ok = F.coalesce(code_json == '"S200"', F.lit(False))
+    bare_items = (kind == "wm_items") & (first_char() == "[")
+    no_data = F.get_json_object("body", "$.data").isNull()
+    # As a VARIANT, the number 0 and the text '0' stay apart.
+    code = F.to_json(F.from_json("body", "code variant")["code"])
+    menu_code_ok = F.coalesce(code.try_cast("double") == 0, F.lit(False))
+    tree_code_ok = F.coalesce(code == '"S200"', F.lit(False))
     return (
         F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("http"))
-        .when(~F.coalesce(shape_ok, F.lit(False)), F.lit("no_data"))
+        .when(~parse_ok(), F.lit("no_data"))
         .when(bare_items, F.lit(None).cast("string"))
         .when(no_data, F.lit("no_data"))
         .when((kind == "bhx_menus") & ~menu_code_ok, F.lit("code"))
@@ -50,15 +48,8 @@ def payload_error(v: Column, fc: Column, lc: Column) -> Column:
 
 
 def with_error(payloads: DataFrame) -> DataFrame:
-    """Add the validation `error`. The body is parsed once into a column that
-    the error expression references, never re-parsed per test."""
-    parsed = (
-        payloads.withColumn("_v", body_variant())
-        .withColumn("_fc", first_char())
-        .withColumn("_lc", last_char())
-    )
-    error = payload_error(F.col("_v"), F.col("_fc"), F.col("_lc"))
-    return parsed.withColumn("error", error).drop("_v", "_fc", "_lc")
+    """Add the validation `error`."""
+    return payloads.withColumn("error", payload_error())
 
 
 def validate_payloads(payloads: DataFrame) -> DataFrame:

@@ -58,7 +58,8 @@ def branch_changes(payloads: DataFrame) -> DataFrame:
     against the previous index, so no list is ever collected whole.
     """
     stores = branch_stores(payloads)
-    lists = stores.select("run_id", "fetched_at").distinct()
+    # From the landed rows: a list without stores counts as one, too.
+    lists = usable(payloads, "wm_branches").select("run_id", "fetched_at").distinct()
     order = Window.orderBy("fetched_at", "run_id")
     # The list of lists is one row per landed branch list, small by nature.
     lists = lists.withColumn("idx", F.row_number().over(order))

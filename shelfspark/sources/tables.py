@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.sources.schemas import BODY_SCHEMAS, LIST_PATHS
@@ -20,31 +20,39 @@ def first_char(body: str = "body"):
     return F.regexp_extract(F.col(body), r"^\s*(\S)", 1)
 
 
-def last_char(body: str = "body"):
-    """Last non-blank character of a body ('' when none)."""
-    return F.regexp_extract(F.col(body), r"(\S)\s*$", 1)
+def is_json(body: str | Column = "body") -> Column:
+    """The text is one JSON value and nothing else; null for a null text.
 
+    Spark's JSON functions stop after the first complete value. Within an array
+    only a bracket could hide what follows it, within an object only a brace;
+    nothing passes both.
+    """
+    c = F.col(body) if isinstance(body, str) else body
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    member = F.json_object_keys(F.concat(F.lit('{"v":'), c, F.lit("}"))) == F.array(F.lit("v"))
+    return F.when(c.isNotNull(), F.coalesce(alone & member, F.lit(False)))
 
-def closes(fc, lc):
-    """The body ends with the bracket that closes its opening one. Spark's
-    JSON parser stops after the first complete value, so this rejects text
-    trailing a complete object or array."""
-    return ((fc == "{") & (lc == "}")) | ((fc == "[") & (lc == "]"))
 
+def parse_ok(body: str = "body", kind: str = "kind") -> Column:
+    """True when the body is valid JSON whose top level is an object (or, for
+    WM item pages, an object or an array)."""
+    fc = first_char(body)
+    shape = (fc == "{") | ((F.col(kind) == "wm_items") & (fc == "["))
+    return F.coalesce(shape & is_json(body), F.lit(False))
 
-def body_variant(body: str = "body"):
-    """The body as a VARIANT; null when it is not valid JSON."""
-    return F.try_parse_json(F.col(body))
 
+#: Text fields that retailers also send as JSON numbers.
+NUMBER_TEXT = {
+    "bhx_products": ["id", "netUnitValue"],
+    "wm_items": ["id", "sku", "name", "brandName", "price", "salePrice", "uom", "quantityPerUnit", "mediaUrl", "promotionText"],
+}
 
-def parse_ok(v, fc, lc, kind: str = "kind"):
-    """True when the body is valid JSON whose top level is an object (or, for
-    WM item pages, an object or an array). `v` is the body as a VARIANT, `fc`
-    and `lc` its first and last non-blank characters."""
-    return F.coalesce(
-        v.isNotNull() & closes(fc, lc) & ((fc == "{") | ((F.col(kind) == "wm_items") & (fc == "["))),
-        F.lit(False),
-    )
+
+def numbers_as_text(body: str, fields: list[str]) -> Column:
+    """The body with the numbers of these fields in quotes, so that they are
+    read as written: 1.50 stays 1.50, which Spark's parser would make 1.5."""
+    member = r'(?<!\\)("(?:' + "|".join(fields) + r')"\s*:\s*)(-?\d[\d.eE+-]*)'
+    return F.regexp_replace(F.col(body), member, '$1"$2"')
 
 
 def parse_body(kind: str, body: str = "body"):
@@ -53,33 +61,26 @@ def parse_body(kind: str, body: str = "body"):
     A WM item page landed as a bare array is wrapped into the same
     `struct<code, data.items>` shape as the object form.
     """
+    text = numbers_as_text(body, NUMBER_TEXT[kind]) if kind in NUMBER_TEXT else F.col(body)
     if kind == "wm_items":
         from shelfspark.sources.schemas import WM_ITEMS_BARE
 
         bare = F.struct(
             F.lit(None).cast("string").alias("code"),
-            F.struct(F.from_json(F.col(body), WM_ITEMS_BARE).alias("items")).alias("data"),
-        )
-        return F.when(first_char(body) == "[", bare).otherwise(
-            F.from_json(F.col(body), BODY_SCHEMAS["wm_items"])
+            F.struct(F.from_json(text, WM_ITEMS_BARE).alias("items")).alias("data"),
         )
-    return F.from_json(F.col(body), BODY_SCHEMAS[kind])
-
-
-def list_size(v, fc, kind: str = "kind"):
-    """Number of elements of the list each kind carries; null when absent.
-    `v` is the body as a VARIANT and `fc` its first non-blank character."""
+        return F.when(first_char(body) == "[", bare).otherwise(F.from_json(text, BODY_SCHEMAS["wm_items"]))
+    return F.from_json(text, BODY_SCHEMAS[kind])
 
-    def size_at(path: str):
-        return F.array_size(F.try_variant_get(v, path, "array<variant>"))
 
-    expr = None
+def list_size(body: str = "body", kind: str = "kind") -> Column:
+    """Number of elements of the list each kind carries; null when absent."""
+    expr = F
     for k, path in LIST_PATHS.items():
+        size = F.json_array_length(F.get_json_object(F.col(body), path))
         if k == "wm_items":
-            val = F.when(fc == "[", size_at("$")).otherwise(size_at(path))
-        else:
-            val = size_at(path)
-        expr = F.when(F.col(kind) == k, val) if expr is None else expr.when(F.col(kind) == k, val)
+            size = F.when(first_char(body) == "[", F.json_array_length(F.col(body))).otherwise(size)
+        expr = expr.when(F.col(kind) == k, size)
     return expr
 
 
@@ -91,14 +92,10 @@ def read_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     list, null when the body does not parse or the list is absent).
     """
     p = read_table(spark, base_dir, "payloads")
-    # Parse each body once into a column; both tests below read that column.
-    parsed = p.withColumn("_v", body_variant()).withColumn("_fc", first_char()).withColumn("_lc", last_char())
-    v, fc = F.col("_v"), F.col("_fc")
-    ok = parse_ok(v, fc, F.col("_lc"))
-    return parsed.select(
+    return p.select(
         "run_id", "chain", "kind", "store_id", "link", "page", "http_status", "fetched_at",
-        ok.alias("parse_ok"),
-        F.when(ok, list_size(v, fc)).cast("bigint").alias("data_rows"),
+        parse_ok().alias("parse_ok"),
+        F.when(parse_ok(), list_size()).cast("bigint").alias("data_rows"),
     )
 
 

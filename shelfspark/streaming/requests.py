@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.text import utrim
 from shelfspark.sources.schemas import REQUEST_BODY
+from shelfspark.sources.tables import is_json
 from shelfspark.streaming.runner import (
     batch_dir,
     read_latest,
@@ -43,7 +44,7 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     defaults for missing values.
     """
     body = utrim("body")
-    is_object = F.coalesce(F.try_parse_json(body).isNotNull() & body.startswith("{"), F.lit(False))
+    is_object = F.coalesce(body.startswith("{") & is_json(body), F.lit(False))
     j = F.from_json(body, REQUEST_BODY)
     chain = F.upper(F.coalesce(j["chain"], F.lit("BHX")))
     store = j["storeId"]
