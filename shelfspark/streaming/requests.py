@@ -19,6 +19,7 @@ from shelfspark.streaming.runner import (
     batch_dir,
     read_latest,
     read_stream,
+    read_written,
     run_to_completion,
     snapshot_sink,
 )
@@ -111,9 +112,8 @@ def run_decode_requests(spark: SparkSession, source: str, out_dir: str) -> tuple
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All per-batch outputs under a folder, without the batch id column."""
-    try:
-        df = spark.read.parquet(folder)
-    except Exception:
+    df = read_written(spark, folder, schema)
+    if df is None:
         return spark.createDataFrame([], schema)
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
     return df.select(*cols)
@@ -142,15 +142,12 @@ def run_dedupe_per_minute(
             F.min_by(F.struct("msg_id", "task_id"), F.struct("received_at", "msg_id")).alias("r")
         ).select(*keys, "r.msg_id", "r.task_id")
         first = first.withColumn("day", F.to_date(F.date_format("minute", "yyyy-MM-dd")))
-        try:
+        earlier = read_written(spark_, result_dir, out_schema + ", batch_id long, day date")
+        if earlier is not None:
             days = [r.day for r in first.select("day").distinct().collect()]
-            earlier = spark_.read.schema(out_schema + ", batch_id long, day date").parquet(result_dir).filter(
-                (F.col("batch_id") < batch_id) & F.col("day").isin(days)
-            ).select(*keys)
-            fresh = first.join(earlier, on=keys, how="left_anti")
-        except Exception:
-            fresh = first
-        fresh.write.mode("overwrite").partitionBy("day").parquet(batch_dir(result_dir, batch_id))
+            earlier = earlier.filter((F.col("batch_id") < batch_id) & F.col("day").isin(days))
+            first = first.join(earlier.select(*keys), on=keys, how="left_anti")
+        first.write.mode("overwrite").partitionBy("day").parquet(batch_dir(result_dir, batch_id))
 
     stream = read_stream(spark, source, REQUESTS, max_files_per_trigger)
     run_to_completion(stream.writeStream.foreachBatch(write), os.path.join(out_dir, "_checkpoint"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,11 +44,21 @@ def commit(spark: SparkSession, log_dir: str, batch_id: int, path: str) -> None:
     spark.createDataFrame([(int(batch_id), path)], "batch_id long, path string").write.mode("append").parquet(log_dir)
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """What earlier batches wrote to a folder; None before the first one. Any
+    other read error is raised, since it must not pass for a fresh start."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def last_commit(spark: SparkSession, log_dir: str, before: int | None = None) -> str | None:
     """Path of the newest committed output (optionally older than batch `before`)."""
-    try:
-        log = spark.read.parquet(log_dir)
-    except Exception:
+    log = read_written(spark, log_dir, "batch_id long, path string")
+    if log is None:
         return None
     if before is not None:
         log = log.filter(F.col("batch_id") < before)
