@@ -8,10 +8,12 @@ given share. The join finds every such link that can join two groups:
 2. All sets follow one global order, rare n-grams first. Two sets that overlap
    by a share t have k in common among their first n - ceil(t n) + k n-grams;
    only those are shuffled.
-3. Where several nodes meet at an n-gram, the least of them is the others'
-   pivot. Each node is first compared with the pivot it meets most often, so
-   groups of near copies collapse in linear work. Pairs that still lie in
-   different components are then compared one by one.
+3. Where several nodes meet at an n-gram, the one with the fewest n-grams of its
+   own is the others' pivot: the text that copies were edited from. Each node is
+   first compared with the pivot it meets most often, so groups of near copies
+   collapse in linear work. Pairs that still lie in different components are
+   then compared one by one, unless either meets too few others to reach the
+   overlap that their sizes ask for.
 4. A comparison walks a prefix tree of the candidates' ordered sets. Sets that
    begin alike share the overlap counted so far, and a subtree is left as soon
    as the n-grams that remain can't reach the needed overlap.
@@ -144,12 +146,13 @@ def _repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _prefixes(percent: int, frequent, meeting: int):
-    """Rows (gram, part, parts, node, size) of the n-grams at which a set can meet a similar one."""
+    """Rows (gram, part, node) of the n-grams at which a set can meet a similar one;
+    part is -1 where one task takes all sets of the n-gram."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, count = frequent.value
         for batch in batches:
-            grams, parts, sizes, nodes = [], [], [], []
+            grams, parts, nodes = [], [], []
             for node, raw in zip(batch.column("node").to_pylist(), batch.column("grams")):
                 s = unpacked(raw.as_py())
                 least = -(-percent * len(s) // 100)
@@ -162,14 +165,10 @@ def _prefixes(percent: int, frequent, meeting: int):
                 grams.append(s[first])
                 parts.append(1 + rank[first] // meeting)
                 nodes.append(np.full(keep, node, np.int64))
-                sizes.append(np.full(keep, len(s), np.int32))
             if nodes:
                 node, part = np.concatenate(nodes), np.concatenate(parts)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(grams).view(np.int64)), pa.array((node % part).astype(np.int32)),
-                     pa.array((part > 1)), pa.array(node), pa.array(np.concatenate(sizes))],
-                    ["gram", "part", "hot", "node", "size"],
-                )
+                part = np.where(part > 1, node % part, -1).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(grams).view(np.int64)), pa.array(part), pa.array(node)], ["gram", "part", "node"])
 
     return run
 
@@ -222,6 +221,22 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return stage(both.select("a", "b", "probe", "member").mapInArrow(_compare(percent), "a long, b long"), "linked")
 
 
+def _least_meetings(percent: int) -> str:
+    """At how many n-grams similar sets x and y meet at least.
+
+    Of an overlap that suffices, a set of n sends all but what it keeps back,
+    and both send the first of them in the common order.
+    """
+    need = f"({percent} * (x.size + y.size) + {99 + percent}) div {100 + percent}"
+    return f"{need} + least(x.sent, y.sent)"
+
+
+def _may_link(percent: int) -> str:
+    """Whether sizes and meetings let x and y be similar."""
+    alike = f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"
+    return f"{alike} and least(x.meets, y.meets) >= {_least_meetings(percent)}"
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, meeting: int = MEETING) -> DataFrame:
     """Per document (doc_id, text): doc_id, n_shingles (distinct word n-grams)
     and component_id, the smallest doc_id that links of `percent` similarity reach.
@@ -241,32 +256,37 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, meeting: int
     order = np.argsort(known)
     frequent = spark.sparkContext.broadcast((known[order], top.sets.to_numpy(np.int64)[order]))
 
-    prefixes = sets.mapInArrow(_prefixes(percent, frequent, meeting), "gram long, part int, hot boolean, node long, size int")
+    prefixes = sets.mapInArrow(_prefixes(percent, frequent, meeting), "gram long, part int, node long")
     w = Window.partitionBy("gram", "part").orderBy("node")
-    met = prefixes.select(
-        "*", F.first("node").over(w).alias("pivot"), F.first("size").over(w).alias("pivot_size"), F.lead("node").over(w).alias("next")
-    )
+    met = prefixes.select("*", F.first("node").over(w).alias("least"), F.lead("node").over(w).alias("next"))
     # Copies of one set may come from several tasks: the last row of each stays.
-    met = stage(met.filter("(next is null or next <> node) and (node <> pivot or next is not null or hot)").drop("next"), "meetings")
-    alike = f"100 * least(size, pivot_size) >= {percent} * greatest(size, pivot_size)"
-    stars = met.filter("node <> pivot").filter(alike).select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-    heads = met.filter("hot and node = pivot")
-    least = heads.groupBy("gram").agg(F.min("node").alias("a"))
-    stars = stars.union(heads.join(least, "gram").filter("a <> node").select("a", F.col("node").alias("b")))
+    met = met.filter("(next is null or next <> node) and (node <> least or next is not null or part >= 0)")
+    met = stage(met.select("gram", "node"), "meetings")
+    sizes = rows.filter("node is not null").groupBy("node").agg(F.first("n_shingles").alias("size"))
+    nodes = met.groupBy("node").agg(F.count("*").alias("meets")).join(sizes, "node")
+    # What a set sends to meetings, less its size.
+    nodes = nodes.withColumn("sent", F.expr(f"least({SHARED}, ({percent} * size + 99) div 100) - ({percent} * size + 99) div 100"))
+    met = met.join(nodes, "node")
+    own = F.struct((1 - F.col("meets") / (F.col("size") + F.col("sent"))).alias("own"), "node")
+    pivots = stage(met.groupBy("gram").agg(F.min_by(F.struct("node", "size", "sent", "meets"), own).alias("x")), "pivots")
+    stars = met.select("gram", F.struct("node", "size", "sent", "meets").alias("y")).join(pivots, "gram").filter("x.node <> y.node")
+    pair = [F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.expr(_least_meetings(percent)).alias("least")]
+    stars = stars.filter(_may_link(percent)).groupBy(*pair).count().filter("count >= least")
     # Each node is held against the one it meets most often.
-    stars = stars.groupBy("a", "b").count().groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
+    stars = stars.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
     near = _links(stars, sets, percent)
 
+    # N-grams with one pivot are one place to meet, at which a set comes once with all its meetings.
     found = connected_components(near)
-    label = F.coalesce("component", "node")
-    placed = met.select("gram", "node", "size").join(found, "node", "left").select("gram", "node", "size", label.alias("component"))
-    torn = placed.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo <> hi").select("gram")
-    open_ = stage(placed.join(torn, "gram"), "open-meetings")
-    x, y = open_.alias("x"), open_.alias("y")
-    rest = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component")) & (F.col("x.node") < F.col("y.node"))
-                  & F.expr(f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"))
-    need = F.least(F.lit(SHARED), F.ceil(percent * F.least("x.size", "y.size") / 100))
-    rest = rest.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"), need.alias("need")).count().filter("count >= need").select("a", "b")
+    places = met.join(pivots.select("gram", F.col("x.node").alias("place")), "gram").select("place", "node", "size", "sent", "meets").distinct()
+    places = places.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    torn = places.groupBy("place").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo <> hi").select("place")
+    meetings = met.groupBy("node").agg(F.collect_list("gram").alias("grams"))
+    open_ = stage(places.join(torn, "place").join(meetings, "node"), "open-places")
+    apart = "x.place = y.place and x.component <> y.component and x.node < y.node"
+    common = f"size(array_intersect(x.grams, y.grams)) >= {_least_meetings(percent)}"
+    rest = open_.alias("x").join(open_.alias("y"), F.expr(f"{apart} and {_may_link(percent)} and {common}"))
+    rest = rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     groups = connected_components(near.union(_links(rest, sets, percent)))
 
     ids = rows.groupBy("node").agg(F.min("doc_id").alias("first_id")).filter("node is not null")
