@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.prices import (
@@ -100,6 +100,26 @@ def latest_listings(bhx_categorized: DataFrame, wm_categorized: DataFrame) -> Da
     )
 
 
+def price_history(bhx_categorized: DataFrame, wm_categorized: DataFrame) -> DataFrame:
+    """Every listing of each catalog key in crawl order, with its price and the
+    change in percent since the listing before."""
+    order = ["run_id", "link", "page", "pos", "fetched_at"]
+    key = ["chain", "category", "store_id", F.col("id").alias("sku")]
+    block = price_columns(first_price("campaigns", "product_prices"))
+    sale, listed = to_number("sale_price", 0), to_number("price", 0)
+    prices = ["price", "sys_price", "discount_percent"]
+    bhx = bhx_categorized.select(*key, *order, *[block[c].cast("double").alias(c) for c in prices])
+    wm = wm_categorized.select(
+        *key, *order, effective_price(sale, listed).alias("price"), listed.alias("sys_price"), discount_percent(sale, listed).alias("discount_percent")
+    )
+    w = Window.partitionBy(*CATALOG_KEY).orderBy(*LISTING_ORDER)
+    before = F.col("previous_price")
+    return bhx.unionByName(wm).select(
+        *CATALOG_KEY, F.row_number().over(w).cast("bigint").alias("observation"), "run_id", "link", "fetched_at", *prices,
+        F.lag("price").over(w).alias("previous_price"),
+    ).withColumn("change_pct", F.when(before != 0, (F.col("price") - before) / before * 100))
+
+
 # --------------------------------------------------------------------------- #
 # Conforming to the catalog record (without translation)
 # --------------------------------------------------------------------------- #

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.operators.ingest import with_error
@@ -189,3 +189,28 @@ def menu_changes(menu_rows: DataFrame) -> DataFrame:
         "store_id", "run_id", "prev_run", "fetched_at", "url", F.col("prev_name").alias("name"), F.lit("removed").alias("change")
     )
     return added.unionByName(removed)
+
+
+def request_turnaround(requests: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per crawl request the run that answered it, its outcome and the wait.
+
+    `requests` are accepted requests, `runs` the rows of the run report. The
+    next run of the store to start answers; scheduled requests get no status.
+    Requests and runs of a store are merged in time order, so a busy store
+    costs a sort, not a row for each request and run.
+    """
+    asked = requests.filter("task_id is null or not startswith(task_id, 'scheduled_')")
+    # Of a redelivered message the earliest copy counts.
+    asked = asked.groupBy("msg_id").agg(F.min(F.struct("received_at", "chain", "store_id", "task_id")).alias("r")).select("msg_id", "r.*")
+    run = F.struct("run_id", "started_at", "finished_at", "outcome", "error")
+    begun = runs.filter("started_at is not null").select("chain", "store_id", F.col("started_at").alias("at"), "run_id", run.alias("run"))
+    both = asked.withColumn("at", F.col("received_at")).unionByName(begun, allowMissingColumns=True)
+    later_first = Window.partitionBy("chain", "store_id").orderBy(F.desc("at"), F.col("msg_id").isNotNull(), F.desc("run_id"))
+    found = both.withColumn("next", F.last("run", ignorenulls=True).over(later_first.rowsBetween(Window.unboundedPreceding, 0)))
+    failed = F.col("next.outcome") == "failed"
+    wait = (F.unix_micros("next.finished_at") - F.unix_micros("received_at")) / 1e6
+    return found.filter("msg_id is not null").select(
+        "msg_id", "task_id", "chain", "store_id", "received_at",
+        F.when(F.col("next").isNull(), "waiting").when(failed, "failed").otherwise("completed").alias("status"),
+        "next.run_id", "next.started_at", "next.finished_at", F.when(failed, F.col("next.error")).alias("error"), wait.alias("wait_seconds"),
+    )

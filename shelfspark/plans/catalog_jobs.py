@@ -288,6 +288,12 @@ def price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.price_changes(L.catalog_base, L.updates)
 
 
+def store_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each store charged for a product at every listing of the period."""
+    L = Landing(spark, base_dir)
+    return C.price_history(L.bhx_categorized, L.wm_categorized)
+
+
 def latest_crawl_runs(L: Landing) -> DataFrame:
     """Each store's latest crawl: the run whose usable product or item pages
     were fetched last (ties to the greatest run id)."""

@@ -86,3 +86,11 @@ def crawl_worklist(spark: SparkSession, base_dir: str) -> DataFrame:
         "chain", "store_id", "requests", "minutes", "first_at", "last_at",
         F.coalesce("_ok", F.lit(False)).alias("resolvable"),
     )
+
+
+def request_turnaround(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each crawl request ended and how long the requester waited."""
+    from shelfspark.operators import reports as R
+
+    L = Landing(spark, base_dir)
+    return R.request_turnaround(_accepted(L), R.crawl_run_report(L.payloads, L.mapped))
