@@ -254,7 +254,8 @@ def wm_catalog_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 def refresh_catalog(L: Landing, out_dir: str) -> DataFrame:
     """The whole refresh: write the updates once, merge them into the stored
     catalog as a new snapshot partitioned by category slug, write the upsert
-    statistics beside it, and return the new snapshot as read back."""
+    statistics and the rejected listings with their reasons beside it, and
+    return the new snapshot as read back."""
     updates_path = os.path.join(out_dir, "updates")
     catalog_path = os.path.join(out_dir, "catalog")
     stats_path = os.path.join(out_dir, "upsert_stats")
@@ -262,6 +263,7 @@ def refresh_catalog(L: Landing, out_dir: str) -> DataFrame:
     updates = L.spark.read.parquet(updates_path)
     C.write_catalog(C.upsert_catalog(L.catalog_base, updates), catalog_path)
     C.upsert_stats(L.catalog_base, updates).write.mode("errorifexists").parquet(stats_path)
+    I.quarantine_listings(L.bhx, L.wm).write.mode("errorifexists").parquet(os.path.join(out_dir, "rejected"))
     return L.spark.read.parquet(catalog_path).select(*CATALOG_FIELDS, "category_slug")
 
 

@@ -37,6 +37,16 @@ def test_refresh_writes_partitioned_snapshot(spark, small):
     assert "category_slug" in out.columns
 
 
+def test_refresh_keeps_rejected_listings(spark, small, tmp_path):
+    J.refresh_catalog(Landing(spark, small), str(tmp_path))
+    rejected = spark.read.parquet(str(tmp_path / "rejected"))
+    place = ["chain", "run_id", "store_id", "link", "page", "pos"]
+    where = [c for c in place if c in rejected.columns]
+    assert rejected.filter("reject_reason is null").count() == 0 < rejected.count() == rejected.select(*where).distinct().count()
+    landed = J.explode_bhx_products(spark, small).count() + J.explode_wm_items(spark, small).count()
+    assert rejected.count() + J.valid_listings(spark, small).count() == landed
+
+
 def test_stats_add_up(spark, small):
     L = Landing(spark, small)
     s = C.upsert_stats(L.catalog_base, L.updates)
