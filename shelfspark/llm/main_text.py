@@ -2,10 +2,12 @@
 
 A page is read into blocks of text, each under the path of tags that leads to
 it. Blocks under one path play one part in the page, so a path's mean text
-length and punctuation tell articles (long, punctuated) from lists of links,
-even for an article's shortest paragraph. A path's ratio is smoothed with those
-next to it in the page, fused with that of the blocks beside it under the same
-parent, and kept if it reaches a share of the page's best.
+length and punctuation tell articles (long, punctuated) from lists of links. A
+path's ratio is smoothed with those next to it in the page and fused with that
+of the blocks beside it under the same parent. The paths that reach a share of
+the page's best show which element holds the article. All blocks in there
+belong to it, short ones, lists and table cells too, except page furniture:
+navigation, advertising, comments and the like.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from html import unescape
+from os.path import commonprefix
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +30,15 @@ MARKS = frozenset(
     " masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related share sharing sidebar signup social"
     " sponsor sponsored subscribe toolbar widget".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that are parts of an article and don't hold one by themselves.
+PARTS = frozenset("p blockquote ul ol li dl dt dd table thead tbody tfoot tr th figure figcaption pre details section header hgroup".split()) | HEADINGS
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br img".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: A start tag ends an open element of its own group.
 CLOSES = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th"}
 SMOOTH = 0.25
+#: Share of the best path's score that shows article text.
 LEAST = 0.1
 
 _TOKEN = re.compile(
@@ -43,24 +51,32 @@ _WORD = re.compile(r"[a-z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?。，]")
 
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """(path, text) of the page's blocks of shown text, without skipped parts."""
-    found: list[tuple[tuple[str, ...], str]] = []
+class Block(NamedTuple):
+    path: tuple[str, ...]
+    #: Numbers of the elements around the text, outermost first.
+    inside: tuple[int, ...]
+    text: str
+
+
+def blocks(page: str) -> list[Block]:
+    """The page's blocks of shown text, without skipped parts."""
+    found: list[Block] = []
     path: list[str] = []
+    inside: list[int] = []
     skips: list[bool] = []
     text: list[str] = []
 
     def flush() -> None:
         if text:
             if not (skips and skips[-1]) and (words := unescape("".join(text)).split()):
-                found.append((tuple(path), " ".join(words)))
+                found.append(Block(tuple(path), tuple(inside), " ".join(words)))
             text.clear()
 
     def close(k: int) -> None:
         flush()
-        del path[k:], skips[k:]
+        del path[k:], inside[k:], skips[k:]
 
-    for m in _TOKEN.finditer(page):
+    for number, m in enumerate(_TOKEN.finditer(page)):
         if m["text"]:
             text.append(m["text"])
             continue
@@ -90,34 +106,50 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         names = {w for a in _MARKED.findall(m["attrs"]) for w in _WORD.findall("".join(a).lower())} if marked and m["attrs"] else set()
         top = tag == "header" and not {"article", "main"} & set(path)
         skips.append(bool(skips and skips[-1]) or tag in SKIPPED or top or bool(names & MARKS))
+        inside.append(number)
         path.append(tag)
     flush()
     return found
 
 
-def main_text(page: str, smooth: float = SMOOTH, least: float = LEAST) -> str:
-    """The article's blocks in page order, joined by an empty line; empty if there is none."""
-    every = blocks(page)
-    inside = [b for b in every if "article" in b[0] or "main" in b[0]]
-    every = inside or every
-    if not every:
-        return ""
+def path_scores(every: list[Block], smooth: float = SMOOTH) -> dict[tuple[str, ...], float]:
+    """How much the blocks under each path look like an article's."""
     chars: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, text in every:
-        for key in (path, path[:-1] + ("*",)):
+    for b in every:
+        for key in (b.path, b.path[:-1] + ("*",)):
             sums = chars[key]
-            sums[0] += len(text)
-            sums[1] += len(_PUNCTUATION.findall(text))
+            sums[0] += len(b.text)
+            sums[1] += len(_PUNCTUATION.findall(b.text))
             sums[2] += 1
     ratio = {p: c / n * (1 + s / n) for p, (c, s, n) in chars.items()}
-    order = list(dict.fromkeys(p for p, _ in every))
+    order = list(dict.fromkeys(b.path for b in every))
     score = {}
     for i, p in enumerate(order):
         near = [ratio[q] for q in order[max(0, i - 1) : i] + order[i + 1 : i + 2]]
         smoothed = (1 - smooth) * ratio[p] + smooth * sum(near) / len(near) if near else ratio[p]
         score[p] = max(smoothed, ratio[p[:-1] + ("*",)])
+    return score
+
+
+def in_article(block: Block) -> bool:
+    return "article" in block.path or "main" in block.path
+
+
+def main_text(page: str, smooth: float = SMOOTH, least: float = LEAST) -> str:
+    """The article's blocks in page order, joined by an empty line; empty if there is none."""
+    every = blocks(page)
+    if not every:
+        return ""
+    if any(map(in_article, every)):
+        return "\n\n".join(b.text for b in every if in_article(b))
+    score = path_scores(every, smooth)
     bar = least * max(score.values())
-    return "\n\n".join(text for path, text in every if score[path] >= bar)
+    shown = [b for b in every if score[b.path] >= bar]
+    depth = len(commonprefix([b.inside[:-1] for b in shown]))
+    while depth and shown[0].path[depth - 1] in PARTS:
+        depth -= 1
+    home = shown[0].inside[:depth]
+    return "\n\n".join(b.text for b in every if b.inside[:depth] == home)
 
 
 def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -141,6 +141,21 @@ def test_main_text():
     assert main_text.main_text("") == main_text.main_text("<p></p>") == main_text.main_text("<script>x") == ""
 
 
+STORY = [f"Paragraph {i} tells, at some length, what happened. " * 6 for i in range(10)]
+PARAGRAPHS = "".join(f"<p>{p}</p>" for p in STORY)
+
+
+def shown(page: str) -> list[str]:
+    return main_text.main_text(page).split("\n\n")
+
+
+def test_main_text_keeps_lists_and_table_cells():
+    data = "<ul><li>one<li>two</ul><table><tr><th>Year<th>Sum<tr><td>1999<td>5</table>"
+    want = [*map(str.strip, STORY), "one", "two", "Year", "Sum", "1999", "5"]
+    for tag in ("div", "article"):
+        assert shown(f"<body><nav>Home</nav><{tag}>{PARAGRAPHS}{data}</{tag}><footer>x</footer>") == want
+
+
 def test_url_verdicts(spark):
     urls = ["https://A.Example.org/en/2?x", "http://b.example.org/es/1", "http://x.com/de/1", "http://x.com/fr#a", "http://x.com/en", None, "no scheme"]
     got = url_reputation.judge_pages(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).orderBy("page_id").collect()
