@@ -156,6 +156,18 @@ def test_main_text_keeps_lists_and_table_cells():
         assert shown(f"<body><nav>Home</nav><{tag}>{PARAGRAPHS}{data}</{tag}><footer>x</footer>") == want
 
 
+def test_main_text_takes_only_whole_names_for_furniture():
+    story = [*map(str.strip, STORY)]
+    side = "<div class='sidebar'>Side.</div><div class='related-posts'>More.</div><div id=comments>I agree.</div>"
+    assert shown(f"<div class='content has-sidebar'>{PARAGRAPHS}{side}</div>") == story
+    assert shown(f"<article class='post comments-open'>{PARAGRAPHS}{side}</article>") == story
+    assert shown(f"<article>{PARAGRAPHS}<h2 id=related>A</h2><section id='related-work'>B</section>{side}</article>") == [*story, "A", "B"]
+    # Elements around the article, whatever their names.
+    assert shown(f"<form><div class=sidebar><h1>T</h1>{PARAGRAPHS}{side}</div></form>") == ["T", *story]
+    assert shown(f"<div><header><h1>T</h1></header>{PARAGRAPHS}</div>") == ["T", *story]
+    assert shown(f"<div><h1>T</h1><p>Short one.</div><div id=comments>{PARAGRAPHS}</div>") == ["T", "Short one."]
+
+
 def test_url_verdicts(spark):
     urls = ["https://A.Example.org/en/2?x", "http://b.example.org/es/1", "http://x.com/de/1", "http://x.com/fr#a", "http://x.com/en", None, "no scheme"]
     got = url_reputation.judge_pages(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).orderBy("page_id").collect()
