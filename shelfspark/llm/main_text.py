@@ -45,8 +45,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: A start tag ends an open element of its own group.
 CLOSES = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th"}
 SMOOTH = 0.25
-#: Share of the best path's score that shows article text.
-LEAST = 0.1
+#: Share of the best path's score that shows article text, and that which an article outside `article` and `main` elements has at least.
+LEAST, RIVAL = 0.1, 0.5
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|iframe|svg)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -210,7 +210,7 @@ def main_text(page: str, smooth: float = SMOOTH, least: float = LEAST) -> str:
     best = max(score.values())
     # Beside an element that only looks like furniture, the rest of the page may be the article: it stays too.
     beside = {b.path for b in every if opened and not b.marks}
-    if any(map(in_article, every)):
+    if all(in_article(b) for b in every if score[b.path] >= RIVAL * best or b.path in beside):
         return "\n\n".join(b.text for b in every if in_article(b))
     shown = [b for b in every if score[b.path] >= least * best or b.path in beside]
     depth = len(commonprefix([b.inside[:-1] for b in shown]))

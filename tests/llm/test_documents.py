@@ -165,9 +165,16 @@ def test_main_text_takes_only_whole_names_for_furniture():
     # Elements around the article, whatever their names.
     assert shown(f"<form><div class=sidebar><h1>T</h1>{PARAGRAPHS}{side}</div></form>") == ["T", *story]
     assert shown(f"<div><header><h1>T</h1></header>{PARAGRAPHS}</div>") == ["T", *story]
+    assert shown(f"<div><h1>T</h1><p>Short one.</div><div class=related><article>{PARAGRAPHS}</article></div>")[:2] == ["T", "Short one."]
     assert shown(f"<div><h1>T</h1><p>Short one.</div><div id=comments>{PARAGRAPHS}</div>") == ["T", "Short one."]
 
 
+def test_main_text_keeps_a_story_beside_article_cards():
+    cards = "<div><article><h3>Other</h3><p>Short, teaser.</article><article><p>Next.</article></div>"
+    assert shown(f"<body><div>{PARAGRAPHS}</div>{cards}")[: len(STORY)] == [*map(str.strip, STORY)]
+    assert shown(f"<body><div>Welcome.</div><article>{PARAGRAPHS}</article>") == [*map(str.strip, STORY)]
+
+
 def test_url_verdicts(spark):
     urls = ["https://A.Example.org/en/2?x", "http://b.example.org/es/1", "http://x.com/de/1", "http://x.com/fr#a", "http://x.com/en", None, "no scheme"]
     got = url_reputation.judge_pages(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).orderBy("page_id").collect()
