@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
+from itertools import product
 
 import ahocorasick
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("email", "ip", "card", "phone", "secret", "login")
-#: Words that announce a secret value.
+#: Words that announce a secret value, in upper or lower case.
 CUES = ("token", "password", "passwd", "secret", "api_key", "apikey")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -33,7 +34,9 @@ _LOGIN = re.compile(r"[^\s/?#@:]+:[^\s/?#@]+@[A-Za-z0-9.-]+")
 
 _ANCHORS = ahocorasick.Automaton()
 for _word in ("@", "+", "://", *"0123456789", *CUES):
-    _ANCHORS.add_word(_word, _word)
+    # Letters in any mix of cases.
+    for _form in product(*({c, c.upper()} for c in _word)):
+        _ANCHORS.add_word("".join(_form), _word)
 _ANCHORS.make_automaton()
 
 

@@ -125,10 +125,12 @@ def test_packing_round_trip(docs):
 
 
 def test_personal_data_spans():
-    # Invented contacts and a standard test card number.
+    # Invented contacts and secrets, and a standard test card number.
     text = "write é.b@mail.example.com or +1 (443) 555-5793, 10.0.0.256 10.0.0.1, 4111 1111 1111 1111; token = \"abcdef012345\""
     found = [(k, text[a:b]) for a, b, k in personal_data.find(text)]
     assert found == [("email", ".b@mail.example.com"), ("phone", "+1 (443) 555-5793"), ("ip", "10.0.0.1"), ("card", "4111 1111 1111 1111"), ("secret", '"abcdef012345"')]
+    for cue in ("Password: ", "API_KEY=", "SECRET = ", "apiKey:", "é İ Token="):
+        assert personal_data.find(cue + "abcdef-ghijk") == [(len(cue), len(cue) + 12, "secret")]
     assert personal_data.find("") == [] and personal_data.find("9" * 100_000) == []
 
 
