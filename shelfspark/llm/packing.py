@@ -45,7 +45,7 @@ class WordIds(dict):
         self.whole = Tokenizer.from_str(spec)
         self.most, self.pieces = most, {}
         shape = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.shape = {i: shape.pre_tokenize_str(chr(i))[0][0] for i in range(33, 256) if chr(i).lower() == chr(i) and not chr(i).isspace()}
+        self.shape = {i: shape.pre_tokenize_str(chr(i))[0][0] for i in range(256) if chr(i).lower() == chr(i) and not chr(i).isspace()}
 
     def encode(self, text: str) -> bytes:
         if _CONTROL_SPACE.search(text):

@@ -124,6 +124,13 @@ def test_packing_round_trip(docs):
     assert got == want
 
 
+def test_word_ids_equal_the_tokenizer_for_every_latin_character():
+    words = packing.WordIds(open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read())
+    for c in map(chr, range(256)):
+        for text in (c, f"a{c}b", f"a{c}", f"{c}{c}.", f"1{c}\x01"):
+            assert np.frombuffer(words.encode(text), "<u4").tolist() == words.whole.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_personal_data_spans():
     # Invented contacts and secrets, and a standard test card number.
     text = "write é.b@mail.example.com or +1 (443) 555-5793, 10.0.0.256 10.0.0.1, 4111 1111 1111 1111; token = \"abcdef012345\""
