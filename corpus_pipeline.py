@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.line_dedup import drop_repeated_lines
@@ -31,15 +31,24 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that of the smallest id."""
-    groups = stage(near_duplicates(docs), "near-duplicates")
-    copies = groups.filter("component_id <> doc_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti")
-    # Rows that share the smallest id of a group: one of them stays.
-    twice = groups.filter("component_id = doc_id and n_shingles > 0").groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    same = kept.select(F.struct("*").alias("row"), "doc_id", "text").join(twice, "doc_id").withColumn("n", first).filter("n = 1")
-    return kept.join(twice, "doc_id", "left_anti").select(*docs.columns).union(same.select("row.*"))
+    """One row of each group of near duplicates, that of the smallest id. Rows are told
+    apart by id and text, since ids may repeat or be null; texts without words all stay."""
+
+    def same(other: DataFrame, left: DataFrame) -> Column:
+        return left["doc_id"].eqNullSafe(other["id"]) & (left["text_hash"] == other["hash"])
+
+    groups = near_duplicates(docs, with_component=True).filter("component is not null")
+    groups = stage(groups.select("doc_id", "text_hash", "component"), "near-duplicates")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
+    first = groups.groupBy("component").agg(F.min(key).alias("first")).select("first.id", "first.hash")
+    copies = groups.join(first, same(first, groups), "left_anti").select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
+    twice = groups.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).count().filter("count > 1").select("id", "hash")
+
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    kept = rows.join(copies, same(copies, rows), "left_anti")
+    # Rows equal in id and text: one of them stays.
+    once = kept.join(twice, same(twice, kept), "left_semi").groupBy("doc_id", "text_hash").agg(F.first("row").alias("row"))
+    return kept.join(twice, same(twice, kept), "left_anti").select("row.*").union(once.select("row.*"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

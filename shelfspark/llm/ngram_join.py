@@ -123,8 +123,8 @@ def _sets(n: int):
                 grams.append(raw if len(s) and node not in seen else None)
                 seen.add(node)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(grams, pa.binary())],
-                ["doc_id", "n_shingles", "node", "grams"],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(grams, pa.binary()), *batch.columns[2:]],
+                ["doc_id", "n_shingles", "node", "grams", *batch.schema.names[2:]],
             )
 
     return run
@@ -237,9 +237,11 @@ def _may_link(percent: int) -> str:
     return f"{alike} and least(x.meets, y.meets) >= {_least_meetings(percent)}"
 
 
-def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, meeting: int = MEETING) -> DataFrame:
+def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, meeting: int = MEETING, with_component: bool = False) -> DataFrame:
     """Per document (doc_id, text): doc_id, n_shingles (distinct word n-grams)
     and component_id, the smallest doc_id that links of `percent` similarity reach.
+    with_component adds text_hash, the xxhash64 of the text, and component, which
+    tells components apart where ids repeat; it is null for a text without n-grams.
 
     A null or empty text has no n-grams, links with nothing and is its own
     component. Repeated rows stay, in one component. A null doc_id counts only
@@ -248,7 +250,9 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, meeting: int
     one is 3 in 100 million.
     """
     spark = docs.sparkSession
-    rows = stage(docs.select("doc_id", "text").mapInArrow(_sets(n), "doc_id long, n_shingles long, node long, grams binary"), "ngram-sets")
+    texts = docs.select("doc_id", "text", *[F.xxhash64("text").alias("text_hash")] * with_component)
+    schema = "doc_id long, n_shingles long, node long, grams binary" + ", text_hash long" * with_component
+    rows = stage(texts.mapInArrow(_sets(n), schema), "ngram-sets")
     sets = rows.filter("grams is not null").select("node", "grams")
     often = sets.select("grams").mapInArrow(_repeated, "gram long, sets long").groupBy("gram").agg(F.sum("sets").alias("sets"))
     top = often.orderBy(F.desc("sets"), "gram").limit(FREQUENT).toPandas()
@@ -292,9 +296,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, meeting: int
     ids = rows.groupBy("node").agg(F.min("doc_id").alias("first_id")).filter("node is not null")
     ids = ids.join(groups, "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("component"))
     least_id = ids.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    ids = ids.join(least_id, "component").select("node", "component_id")
-    return rows.select("doc_id", "n_shingles", "node").join(ids, "node", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
+    more = ["component"] * with_component
+    ids = ids.join(least_id, "component").select("node", "component_id", *more)
+    return rows.join(ids, "node", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        *["text_hash"] * with_component, *more,
     )
 
 

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shelfspark.llm import lattice_lm, line_dedup, main_text, mixing, ngram_join, packing, personal_data, quality_rules, url_reputation, vector_search
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -49,6 +50,14 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert Counter(map(tuple, ngram_join.near_duplicates(docs, meeting=2).collect())) == want
 
 
+def test_one_row_of_each_group_stays_where_ids_repeat_or_lack(spark):
+    a, b, c, d, e = (text_of(100 + k, 60) for k in range(5))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, d), (3, d), (None, e), (None, e), (None, a), (None, ""), (None, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter(map(tuple, corpus_pipeline.keep_one_of_each(spark, table, "").collect()))
+    assert got == Counter([(1, a), (2, b), (3, c), (3, d), (None, e), (None, ""), (None, "")])
+
+
 def test_prefix_tree_walk_finds_what_sets_say():
     rng = np.random.default_rng(0)
     for _ in range(300):
