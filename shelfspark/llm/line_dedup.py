@@ -3,9 +3,10 @@
 Every batch of documents adds one run: its distinct line hashes in hash order,
 each with the number of documents that hold it and the greatest id among them.
 When a level holds `fanout` runs they are merged into one run of the next, so
-each hash is rewritten once per level, and a lookup reads few runs. A batch is
-cleaned by joining its lines against the runs: a line goes when the runs know
-it from enough documents and from a later one than its own.
+each hash is rewritten once per level, and a lookup reads few runs. When all
+batches have added theirs, the lines of all documents are joined against the
+runs at once: a line goes when enough documents hold it and one of them has a
+greater id. Either may be known only from the last batch.
 """
 
 from __future__ import annotations
