@@ -46,9 +46,10 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = 1.5, most:
     before, after = fill.rowsBetween(Window.unboundedPreceding, -1), fill.rowsBetween(0, Window.unboundedFollowing)
     rest = share * F.sum("source_size").over(every) - F.coalesce(F.sum("limit").over(before), F.lit(0.0))
     rows = rows.withColumn("level", rest / F.sum("weight").over(after))
+    rows = rows.withColumn("turn", F.row_number().over(fill))
     # The first that stays below its limit sets the level for all.
     open_ = F.col("level") * F.col("weight") < F.col("limit")
-    level = F.min_by(F.when(open_, F.col("level")), F.when(open_, F.col("limit") / F.col("weight"))).over(every)
+    level = F.min_by(F.when(open_, F.col("level")), F.when(open_, F.col("turn"))).over(every)
     return rows.select("source", "source_size", F.coalesce(F.least("limit", level * F.col("weight")), "limit").alias("target"))
 
 
