@@ -117,7 +117,7 @@ def learn_rules(
         return F.size(F.filter(F.array(*map(F.lit, steps[c])), lambda t: t < F.col(c)))
 
     bins = [below(c).alias(f"{c}_bin") for c in names]
-    left = stage(rows.select(*names, "bad", "apart", *bins).coalesce(4), "labelled")
+    left = stage(rows.select(*names, "bad", "apart", *bins).repartition(4), "labelled")
     found: list[list[Condition]] = []
     taken = F.lit(False)
     for _ in range(max_rules):
