@@ -47,10 +47,13 @@ CLOSES = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th",
 SMOOTH = 0.25
 #: Share of the best path's score that shows article text, and that which an article outside `article` and `main` elements has at least.
 LEAST, RIVAL = 0.1, 0.5
+#: Elements nested deeper are read as if they stood side by side, as browsers do.
+DEEPEST = 512
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|iframe|svg)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|(?P<text>[^<]+|<)",
+    # An unclosed tag runs to the end of the page. Quotes hold a value only right after the equals sign.
+    r"|<[!?][^>]*(?:>|\Z)|<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<attrs>(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)|(?P<text>[^<]+|<)",
     re.S | re.I,
 )
 _NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -127,7 +130,7 @@ def blocks(page: str) -> tuple[list[Block], dict[int, set[str]]]:
                 break
             if path[k] in ("ul", "ol", "dl", "table", "div", "article", "section", "blockquote"):
                 break
-        if tag in VOID or m["attrs"].endswith("/"):
+        if tag in VOID or m["attrs"].endswith("/") or len(path) >= DEEPEST:
             continue
         within = "article" in path or "main" in path
         around = marks[-1] if marks else ()
