@@ -203,7 +203,9 @@ def lattice_scores(docs: DataFrame, vocabulary: str, folds: int = 7, held_fold:
     end = (ends, math.log10((ends + 1) / (tokens + kinds + 1)), math.log10(max(ends, 0.5) / max(tokens + kinds, 1)))
     parts = texts.withColumn("key", F.xxhash64("text")).mapInArrow(_score_documents(frequent, end), _PARTS)
     s = scored.select(F.col("word").alias("w"), F.col("n").alias("c"), F.col("base").alias("b"), F.col("score").alias("s"))
-    parts = parts.join(s, F.col("word") == F.col("w"), "left")
+    # Rows without a word match nothing; a key of their own, with a space that no word has, spreads them.
+    word = F.coalesce("word", F.concat(F.lit(" "), F.col("key").cast("string")).cast("binary"))
+    parts = parts.join(s, word == F.col("w"), "left")
     rare = F.col("word").isNotNull()
     parts = parts.groupBy("doc_id", "held_out", "key").agg(
         F.sum("copies").alias("copies"), F.sum("times").alias("n_tokens"),

@@ -76,7 +76,8 @@ def find(text: str) -> list[tuple[int, int, str]]:
             run = _DIGITS.match(text, last).end()
             if last >= after["ip"] and (m := _ADDRESS.match(text, last)):
                 after["ip"] = m.end()
-                if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m.groups() if len(x) < 4000) and max(map(len, m.groups())) < 4000:
+                parts = [x.lstrip("0") for x in m.groups()]
+                if all(len(x) <= 3 and int(x or 0) <= 255 for x in parts):
                     spans.append((last, m.end(), "ip"))
             if last >= after["card"] and (m := _CARD.match(text, last)):
                 after["card"] = m.end()

@@ -21,6 +21,8 @@ RULES = (
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 )
+#: Suffixes of two labels, under which domains are registered as under `com`.
+SUFFIXES = tuple("ac.uk co.in co.jp co.kr co.nz co.uk co.za com.ar com.au com.br com.cn com.mx com.sg com.tr com.tw com.vn gov.uk net.au org.au org.uk".split())
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -53,24 +55,25 @@ def _strength(groups: DataFrame) -> float:
     return float(min(max(noise / max(between, 1e-9) - 1, 1.0), 1000.0))
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, suffixes=SUFFIXES) -> DataFrame:
     """(host, mean, weight) of every host in `outcomes` (host, good), where
     good is 1, 0 or null (no outcome): the posterior share of good pages and
-    the outcomes, prior included, behind it."""
-    domain = F.substring_index("host", ".", -2)
+    the outcomes, prior included, behind it. `suffixes`: public suffixes of two labels."""
+    last, two, three = (F.substring_index("host", ".", -k) for k in (1, 2, 3))
+    double = two.isin(*suffixes)
     hosts = outcomes.groupBy("host").agg(F.coalesce(F.sum("good"), F.lit(0)).alias("good"), F.count("good").alias("n"))
-    hosts = hosts.withColumn("domain", domain).withColumn("suffix", F.substring_index("host", ".", -1))
+    hosts = hosts.withColumns({"domain": F.when(double, three).otherwise(two), "suffix": F.when(double, two).otherwise(last)})
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
-    suffixes = domains.groupBy("suffix").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
-    by_host, by_domain, by_suffix = (_strength(x.filter("n > 0")) for x in (hosts, domains, suffixes))
-    total = suffixes.agg(F.coalesce(F.sum("good"), F.lit(0)).alias("good"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
+    tops = domains.groupBy("suffix").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
+    by_host, by_domain, by_suffix = (_strength(x.filter("n > 0")) for x in (hosts, domains, tops))
+    total = tops.agg(F.coalesce(F.sum("good"), F.lit(0)).alias("good"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
     start = (total.good + 1) / (total.n + 2)
 
     def shrunk(prior: Column, strength: float) -> Column:
         return (F.col("good") + strength * prior) / (F.col("n") + strength)
 
-    suffixes = suffixes.select("suffix", shrunk(F.lit(start), by_suffix).alias("suffix_mean"))
-    domains = domains.join(suffixes, "suffix").select("domain", shrunk(F.col("suffix_mean"), by_domain).alias("domain_mean"))
+    tops = tops.select("suffix", shrunk(F.lit(start), by_suffix).alias("suffix_mean"))
+    domains = domains.join(tops, "suffix").select("domain", shrunk(F.col("suffix_mean"), by_domain).alias("domain_mean"))
     return hosts.join(domains, "domain").select(
         "host", shrunk(F.col("domain_mean"), by_host).alias("mean"), (F.col("n") + by_host).alias("weight")
     )

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -224,7 +227,75 @@ def test_scores_count_every_document(docs):
     assert all(r.score < 0 and r.n_known <= r.n_tokens for r in got)
 
 
-def test_empty_tables(docs):
+def targets_by_hand(sizes: dict, weights=(3, 1, 2)) -> dict:
+    """150% of all words by weight; who reaches twice its size leaves the rest to the others."""
+    weight = {s: Fraction(weights[i % 3]) for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s)))}
+    full: set = set()
+    while True:
+        rest = Fraction(3, 2) * sum(sizes.values()) - sum(2 * sizes[s] for s in full)
+        share = {s: rest * weight[s] / sum(weight[t] for t in sizes if t not in full) for s in sizes if s not in full}
+        above = {s for s, t in share.items() if t >= 2 * sizes[s]}
+        if not above:
+            return {s: float(share.get(s, 2 * sizes[s])) for s in sizes}
+        full |= above
+
+
+@pytest.mark.parametrize("sizes", [
+    {"a": 3000, "b": 1000, "c": 2000}, {"a": 100, "b": 100, "c": 100, None: 100}, {"a": 10, "b": 0, "c": 90}, {None: 7},
+    {"a": 1, "b": 1000, "c": 1, "d": 3, "e": 1}, {"a": 6, "b": 2, "c": 4, "d": 60, "e": 20, "f": 40},
+])
+def test_source_targets_equal_sharing_by_hand(spark, sizes):
+    got = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()
+    assert {r.source: r.target for r in got} == pytest.approx(targets_by_hand(sizes))
+
+
+def test_addresses_padded_with_zeros():
+    assert personal_data.find("0" * 5000 + "1.1.1.000") == [(0, 5009, "ip")]
+    assert personal_data.find("0" * 5000 + "256.1.1.1") == personal_data.find("9" * 5000 + ".1.1.1") == []
+
+
+def test_main_text_reads_odd_tags():
+    assert shown("<p title=it's>Hello</p><p>it's two</p>") == ["Hello", "it's two"]
+    assert shown("<p a=\"b>c\" d = 'e>f'>Hi</p>") == ["Hi"]
+    start = time.monotonic()
+    assert main_text.main_text("<a " * 350_000) == main_text.main_text("<!x" * 350_000) == ""
+    assert time.monotonic() - start < 5
+    assert shown("<div>x" * 3000) == ["x"] * 3000
+
+
+def test_hosts_under_a_shared_suffix_are_judged_apart(spark):
+    hosts = [(f"h{i}.bad.co.uk", 0) for i in range(60)] + [(f"h{i}.com", 1) for i in range(60)] + [("fine.co.uk", None), ("new.bad.co.uk", None)]
+    mean = {r.host: r["mean"] for r in url_reputation.host_reputation(spark.createDataFrame(hosts, "host string, good int")).collect()}
+    assert mean["new.bad.co.uk"] < mean["fine.co.uk"]
+
+
+def test_base_scores_equal_an_add_one_model(docs):
+    rows = [(r.doc_id, WORD.findall((r.text or "").lower()) + [None]) for r in docs.collect()]
+    seen = Counter(w for i, words in rows if i is None or zlib.crc32(str(i).encode()) % 7 != 2 for w in words)
+    n, kinds = sum(seen.values()), len(seen)
+    want = {(i, len(w), sum(x in seen for x in w), n, round(sum(math.log10((seen[x] + 1) / (n + kinds + 1)) for x in w), 6)) for i, w in rows}
+    got = lattice_lm.lattice_scores(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).collect()
+    assert {(r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in got} == want
+
+
+def test_pipeline_packs_the_clean_documents(spark, medium):
+    """From end to end: what is packed comes from the documents, and none of it is labelled junk."""
+    pieces = corpus_pipeline.run(spark, medium).select("doc_id", "length").collect()
+    bad = {r.doc_id for r in spark.read.parquet(f"{medium}/labels.parquet").filter("quality = 0").collect()}
+    ids = {r.doc_id for r in spark.read.parquet(f"{medium}/documents.parquet").collect()}
+    found = {p.doc_id for p in pieces}
+    assert len(found) > len(ids) / 2 and found <= ids and len(found & bad) <= 0.1 * len(bad)
+
+
+def test_empty_tables(spark, docs):
     none = docs.filter(F.lit(False))
+    tokens = os.environ["TOKENIZER_DIR"]
+    assert lattice_lm.lattice_scores(none, os.path.join(tokens, "piece_bpe_32k.model")).count() == 0
+    assert packing.pack_documents(none, os.path.join(tokens, "word_bpe_49k.json")).count() == 0
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert quality_rules.quality_verdicts(none, quality_rules.learn_from(none, labels)).count() == 0
+    assert vector_search.top_inner_products(spark.createDataFrame([], "vec_id long, v array<long>")).count() == 0
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert main_text.extract_pages(pages).count() == url_reputation.judge_pages(pages).count() == 0
     assert ngram_join.near_duplicates(none).count() == line_dedup.drop_repeated_lines(none).count() == mixing.mix(none).count() == 0
     assert personal_data.personal_data(none).count() == 0
