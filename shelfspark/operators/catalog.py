@@ -78,17 +78,19 @@ def derive_wm_discounts(staged: DataFrame) -> DataFrame:
     )
 
 
-def pick_latest_listing(categorized: DataFrame) -> DataFrame:
-    """One listing per catalog key: the greatest (fetched_at, link, page, pos, run_id).
+def pick_latest_listing(categorized: DataFrame, by_run: bool = False) -> DataFrame:
+    """One listing per catalog key: the greatest (fetched_at, link, page, pos, run_id);
+    with `by_run`, one per key and crawl run.
 
     The input must carry `sku` (the listing id). An aggregate with `max_by`,
     so map-side partial aggregation already drops losing rows before the
     shuffle.
     """
-    cols = [c for c in categorized.columns if c not in CATALOG_KEY]
+    keys = [*CATALOG_KEY, "run_id"] if by_run else CATALOG_KEY
+    cols = [c for c in categorized.columns if c not in keys]
     order = F.struct(*[F.col(c) for c in LISTING_ORDER])
-    picked = categorized.groupBy(*CATALOG_KEY).agg(F.max_by(F.struct(*cols), order).alias("w"))
-    return picked.select(*CATALOG_KEY, "w.*")
+    picked = categorized.groupBy(*keys).agg(F.max_by(F.struct(*cols), order).alias("w"))
+    return picked.select(*keys, "w.*")
 
 
 def latest_listings(bhx_categorized: DataFrame, wm_categorized: DataFrame) -> DataFrame:
@@ -123,6 +125,11 @@ def price_history(bhx_categorized: DataFrame, wm_categorized: DataFrame) -> Data
 # --------------------------------------------------------------------------- #
 # Conforming to the catalog record (without translation)
 # --------------------------------------------------------------------------- #
+def origin() -> Column:
+    """The listing that a record comes from: with crawled_at, what orders the listings of a key."""
+    return F.struct("link", "page", "pos", "run_id").alias("origin")
+
+
 def bhx_records(bhx_winners: DataFrame, base_url: str = BHX_BASE_URL) -> DataFrame:
     """BHX listings (one per key) as catalog records, minus the English name."""
     q = F.col("qty")
@@ -139,7 +146,7 @@ def bhx_records(bhx_winners: DataFrame, base_url: str = BHX_BASE_URL) -> DataFra
         F.coalesce("avatar", F.lit("")).alias("image"),
         F.coalesce("promotion_text", F.lit("")).alias("promotion"),
         F.col("fetched_at").alias("crawled_at"),
-        F.coalesce("name", F.lit("")).alias("lookup_name"),
+        F.coalesce("name", F.lit("")).alias("lookup_name"), origin(),
     )
 
 
@@ -170,7 +177,7 @@ def wm_records(wm_winners: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
         media.alias("url"), media.alias("image"),
         F.coalesce("promotion_text", F.lit("")).alias("promotion"),
         F.col("fetched_at").alias("crawled_at"),
-        utrim("name").alias("lookup_name"),
+        utrim("name").alias("lookup_name"), origin(),
     )
 
 
@@ -226,14 +233,14 @@ def glossary_translator(glossary: DataFrame) -> Translator:
     return lambda names: glossary_translate(names, glossary)
 
 
-def attach_translations(records: DataFrame, catalog: DataFrame, translator: Translator) -> DataFrame:
-    """Add `name_en` and `token_ngrams` to catalog records.
+def with_translations(records: DataFrame, catalog: DataFrame, translator: Translator) -> DataFrame:
+    """Add `name_en`, `token_ngrams` and `untranslated` to catalog records.
 
     Each distinct (category, lookup_name) is looked up once in the stored
     catalog; a stored translation is reused, even ''. The distinct names
     that miss are translated once each and their search n-grams built.
-    Records with `drop_failed` set (WM) are dropped when their fresh
-    translation is ''; others keep '' and [].
+    `untranslated` marks records with `drop_failed` set (WM) whose fresh
+    translation is '': they don't enter the catalog. Others keep '' and [].
     """
     keys = records.select("category", "lookup_name").distinct()
     # Only stored rows whose (category, name) this period asks for are
@@ -251,20 +258,33 @@ def attach_translations(records: DataFrame, catalog: DataFrame, translator: Tran
         F.when(hit, F.col("cached_ngrams")).otherwise(name_ngrams(name_en)).alias("token_ngrams"),
     )
     out = records.join(names, on=["category", "lookup_name"], how="left")
-    out = out.filter(~(F.col("drop_failed") & ~F.col("cache_hit") & (F.col("name_en") == "")))
-    return out.select(*CATALOG_FIELDS)
+    return out.withColumn("untranslated", F.col("drop_failed") & ~F.col("cache_hit") & (F.col("name_en") == "")).drop("cache_hit")
+
+
+def catalog_updates(translated: DataFrame) -> DataFrame:
+    """The translated records that enter the catalog."""
+    return translated.filter(~F.col("untranslated")).select(*CATALOG_FIELDS)
 
 
 def conformed_records(
-    bhx_categorized: DataFrame, wm_categorized: DataFrame, base_url: str = BHX_BASE_URL, tz: str = LOCAL_TZ
+    bhx_categorized: DataFrame, wm_categorized: DataFrame, base_url: str = BHX_BASE_URL, tz: str = LOCAL_TZ, by_run: bool = False
 ) -> DataFrame:
-    """Both chains' winning listings as catalog records without the English
-    name, with the lookup name and whether a failed translation drops the row."""
-    bhx = bhx_records(pick_latest_listing(bhx_categorized.withColumn("sku", F.col("id"))), base_url)
-    wm = wm_records(pick_latest_listing(wm_categorized.withColumn("sku", F.col("id"))), tz)
+    """Both chains' winning listings (with `by_run`, those of each run) as catalog
+    records without the English name, with the lookup name and whether a failed
+    translation drops the row."""
+    bhx = bhx_records(pick_latest_listing(bhx_categorized.withColumn("sku", F.col("id")), by_run), base_url)
+    wm = wm_records(pick_latest_listing(wm_categorized.withColumn("sku", F.col("id")), by_run), tz)
     return union_feeds(bhx.withColumn("drop_failed", F.lit(False)), wm.withColumn("drop_failed", F.lit(True)))
 
 
+def latest_records(records: DataFrame) -> DataFrame:
+    """One record per catalog key out of those of several runs: the one whose
+    listing `pick_latest_listing` would choose from all runs together."""
+    rest = [c for c in records.columns if c not in CATALOG_KEY]
+    picked = records.groupBy(*CATALOG_KEY).agg(F.max_by(F.struct(*rest), F.struct("crawled_at", "origin")).alias("w"))
+    return picked.select(*CATALOG_KEY, "w.*")
+
+
 def union_feeds(*feeds: DataFrame) -> DataFrame:
     """Bag union of feeds (pages, categories, chains) by column name."""
     out = feeds[0]
@@ -299,8 +319,15 @@ def upsert_catalog(current: DataFrame, updates: DataFrame) -> DataFrame:
     return merged.select(*CATALOG_KEY, "r.*").select(*CATALOG_FIELDS, "category_slug")
 
 
+def in_stores(rows: DataFrame, stores: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows whose store is among `stores` (chain, store_id), or with "left_anti"
+    is not. A null store id is a store like any other."""
+    s = stores.select(F.col("chain").alias("_chain"), F.col("store_id").alias("_store"))
+    return rows.join(s, (F.col("chain") == F.col("_chain")) & F.col("store_id").eqNullSafe(F.col("_store")), how)
+
+
 def upsert_catalog_for_stores(
-    current: DataFrame, updates: DataFrame, stores: DataFrame | None = None
+    current: DataFrame, updates: DataFrame, stores: DataFrame | None = None, base: DataFrame | None = None
 ) -> DataFrame:
     """`upsert_catalog` that shuffles only the stores the updates touch.
 
@@ -310,13 +337,13 @@ def upsert_catalog_for_stores(
     the touched stores' rows are merged by key. `stores` may give a cheaper
     superset of the touched (chain, store_id) pairs, such as those of the
     already written conformed records; extra stores only pass through the
-    merge unchanged.
+    merge unchanged. With `base`, the touched stores' rows are built anew from
+    its rows and the updates, so nothing of their rows in `current` stays.
     """
     source = stores if stores is not None else updates
     touched = source.select("chain", "store_id").distinct()
-    untouched = current.join(touched, on=["chain", "store_id"], how="left_anti")
-    affected = current.join(touched, on=["chain", "store_id"], how="left_semi")
-    merged = upsert_catalog(affected, updates)
+    untouched = in_stores(current, touched, "left_anti")
+    merged = upsert_catalog(in_stores(current if base is None else base, touched), updates)
     return untouched.select(*CATALOG_FIELDS, "category_slug").unionByName(merged)
 
 
@@ -332,6 +359,45 @@ def _update_status(current: DataFrame, updates: DataFrame) -> DataFrame:
     return j.withColumn("status", status)
 
 
+def refresh_audit(
+    bhx: DataFrame, wm: DataFrame, bhx_found: DataFrame, wm_found: DataFrame, translated: DataFrame, current: DataFrame
+) -> DataFrame:
+    """What became of every listing, counted per chain, run and store.
+
+    `bhx`, `wm`: all listings with reject_reason. `*_found`: the valid ones,
+    one row for each category, or with a null category where they have none.
+    `translated`: the listing chosen for each catalog key, as a record. The
+    rest of the categorized listings were superseded, which is known from the
+    counts alone, so no listing is looked up by its position.
+    """
+    group = ["chain", "run_id", "store_id"]
+    one = F.count("*").alias("listings")
+    rejected = [x.filter("reject_reason is not null").groupBy(*group, F.col("reject_reason").alias("outcome")).agg(one) for x in (bhx, wm)]
+    state = F.when(F.col("category").isNull(), "unmapped").otherwise("superseded").alias("outcome")
+    found = [x.groupBy(*group, state).agg(one) for x in (bhx_found, wm_found)]
+    chosen = _update_status(current, translated.select(*CATALOG_KEY, "crawled_at", "origin.run_id", "untranslated"))
+    outcome = F.when(F.col("untranslated"), "untranslated").otherwise(F.col("status")).alias("outcome")
+    chosen = chosen.groupBy(*group, outcome).agg(one)
+    not_superseded = chosen.select(*group, F.lit("superseded").alias("outcome"), (-F.col("listings")).alias("listings"))
+    counts = union_feeds(*rejected, *found, chosen, not_superseded).groupBy(*group, "outcome").agg(F.sum("listings").alias("listings"))
+    return counts.filter("listings > 0")
+
+
+def retranslate(catalog: DataFrame, translator: Translator) -> DataFrame:
+    """Every catalog row, with `repaired`: true where a translation that was
+    missing or had failed succeeds now, each distinct name being tried once.
+    Only rows that lack one are joined; the others pass through."""
+    lacking = F.coalesce(F.col("name_en"), F.lit("")) == ""
+    retried = catalog.filter(lacking).withColumn("retry_name", F.coalesce("name", F.lit("")))
+    fresh = translator(retried.select(F.col("retry_name").alias("name")).distinct())
+    fresh = fresh.filter("name_en != ''").select(F.col("name").alias("retry_name"), F.col("name_en").alias("fresh"))
+    rows = retried.join(fresh, on="retry_name", how="left")
+    found = F.col("fresh").isNotNull()
+    new = {"name_en": F.col("fresh"), "token_ngrams": name_ngrams(F.col("fresh"))}
+    columns = [F.when(found, new[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(c) for c in catalog.columns]
+    return catalog.filter(~lacking).withColumn("repaired", F.lit(False)).unionByName(rows.select(*columns, found.alias("repaired")))
+
+
 def upsert_stats(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Per store and category: rows inserted, modified and skipped (stored newer)."""
     s = _update_status(current, updates.select(*CATALOG_KEY, "crawled_at"))

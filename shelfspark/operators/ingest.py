@@ -63,6 +63,28 @@ def of_kind(payloads: DataFrame, kind: str) -> DataFrame:
     return payloads.filter(F.col("kind") == kind)
 
 
+#: The kinds that a catalog refresh reads, each fetched for one store, and the
+#: trees that all stores of a run share.
+STORE_KINDS, SHARED_KINDS = ("bhx_menus", "bhx_products", "wm_items"), ("wm_categories",)
+#: Short keys, such as store or run ids, that are surely small enough to send to every task.
+FEW_KEYS = 200_000
+
+
+def with_keys(payloads: DataFrame, keys: DataFrame) -> DataFrame:
+    """The payloads with one of the distinct `keys`. Few keys go to the payloads,
+    whose bodies then stay where they are; many are joined by a shuffle."""
+    if keys.count() <= FEW_KEYS:
+        keys = F.broadcast(keys)
+    return payloads.join(keys, on=keys.columns, how="left_semi").select(*payloads.columns)
+
+
+def of_stores(payloads: DataFrame, stores: DataFrame) -> DataFrame:
+    """The payloads a refresh of `stores` (distinct chain, store_id) needs, chosen
+    by their plain columns before any body is parsed."""
+    own = with_keys(payloads.filter(F.col("kind").isin(*STORE_KINDS)), stores)
+    return own.unionByName(payloads.filter(F.col("kind").isin(*SHARED_KINDS)))
+
+
 def usable(payloads: DataFrame, kind: str) -> DataFrame:
     """Rows of one kind that pass validation."""
     return with_error(of_kind(payloads, kind)).filter(F.col("error").isNull())

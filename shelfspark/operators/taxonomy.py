@@ -108,13 +108,14 @@ def map_menu_categories(payloads: DataFrame, taxonomy: DataFrame) -> DataFrame:
     return map_categories(menu_nodes(flatten_bhx_menus(payloads), flatten_wm_categories(payloads)), taxonomy)
 
 
-def categorize_listings(listings: DataFrame, mapped: DataFrame, distinct_links: bool = True) -> DataFrame:
+def categorize_listings(listings: DataFrame, mapped: DataFrame, distinct_links: bool = True, how: str = "inner") -> DataFrame:
     """Give each listing the category of every mapped menu entry of its link.
 
     BHX listings match on (run_id, store_id, link) of their store's menu; WM
     listings on (run_id, link) of the run's tree. With `distinct_links` a link
     listed twice under one category yields its listings once; without it, once
-    per menu entry. Unmatched listings drop out. All listing columns are kept.
+    per menu entry. Unmatched listings drop out, or with `how` "left" stay with
+    a null category. All listing columns are kept.
     """
     bhx_m = mapped.filter(F.col("chain") == "BHX").select(
         "run_id", "store_id", "link", "category", "menu_pos", "child_pos"
@@ -123,8 +124,8 @@ def categorize_listings(listings: DataFrame, mapped: DataFrame, distinct_links:
     if distinct_links:
         bhx_m = bhx_m.select("run_id", "store_id", "link", "category").distinct()
         wm_m = wm_m.select("run_id", "link", "category").distinct()
-    bhx = listings.filter(F.col("chain") == "BHX").join(bhx_m, on=["run_id", "store_id", "link"], how="inner")
-    wm = listings.filter(F.col("chain") == "WM").join(wm_m, on=["run_id", "link"], how="inner")
+    bhx = listings.filter(F.col("chain") == "BHX").join(bhx_m, on=["run_id", "store_id", "link"], how=how)
+    wm = listings.filter(F.col("chain") == "WM").join(wm_m, on=["run_id", "link"], how=how)
     return bhx.unionByName(wm)
 
 

@@ -18,9 +18,11 @@ from shelfspark.operators import catalog as C
 from shelfspark.operators import ingest as I
 from shelfspark.operators import taxonomy as X
 from shelfspark.plans.context import Landing
-from shelfspark.session import new_run_dir
+from shelfspark.session import new_run_dir, stage
 from shelfspark.sources.schemas import CATALOG_FIELDS
+from shelfspark.sources.sinks import write_snapshot
 from shelfspark.sources.tables import read_payloads as scan_payloads
+from shelfspark.streaming.requests import decode_requests as decode
 
 LISTING_ID = ["chain", "run_id", "store_id", "link", "page", "pos"]
 
@@ -252,10 +254,11 @@ def wm_catalog_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def refresh_catalog(L: Landing, out_dir: str) -> DataFrame:
-    """The whole refresh: write the updates once, merge them into the stored
-    catalog as a new snapshot partitioned by category slug, write the upsert
-    statistics and the rejected listings with their reasons beside it, and
-    return the new snapshot as read back."""
+    """The whole refresh: write the listings and the updates once, merge these
+    into the stored catalog as a new snapshot partitioned by category slug, write
+    the upsert statistics and the rejected listings with their reasons beside it,
+    and return the new snapshot as read back."""
+    L.stage_listings()
     updates_path = os.path.join(out_dir, "updates")
     catalog_path = os.path.join(out_dir, "catalog")
     stats_path = os.path.join(out_dir, "upsert_stats")
@@ -272,6 +275,49 @@ def catalog_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return refresh_catalog(Landing(spark, base_dir), new_run_dir(spark, "catalog-refresh"))
 
 
+def requested_store_refresh(spark: SparkSession, base_dir: str, stores: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Refresh the catalog rows of chosen stores only, given as (chain, store_id);
+    by default those that accepted crawl requests ask for.
+
+    Only these stores' pages are parsed and only their stored rows are merged.
+    Writes their new rows, statistics and rejected listings to a new folder;
+    the stored catalog and all other stores' rows stay as they are.
+    """
+    L = Landing(spark, base_dir)
+    if stores is None:
+        chosen = decode(L.requests).filter(F.col("status") == "accepted").select("chain", "store_id")
+    else:
+        chosen = spark.createDataFrame(stores, "chain string, store_id string")
+    chosen = stage(chosen.distinct(), "chosen-stores")
+    # Translations are looked up in the whole catalog, whichever store they come from.
+    part = Landing(spark, base_dir, tables={"payloads": I.of_stores(L.payloads, chosen)})
+    updates = stage(part.stage_listings().updates, "store-updates")
+    stored = L.catalog_base.join(chosen, on=["chain", "store_id"], how="left_semi")
+    out = new_run_dir(spark, "store-refresh")
+    C.write_catalog(C.upsert_catalog(stored, updates), os.path.join(out, "catalog"))
+    write_snapshot(C.upsert_stats(stored, updates), os.path.join(out, "upsert_stats"))
+    write_snapshot(I.quarantine_listings(part.bhx, part.wm), os.path.join(out, "rejected"))
+    return spark.read.parquet(os.path.join(out, "catalog")).select(*CATALOG_FIELDS, "category_slug")
+
+
+def refresh_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What became of every listing that a refresh reads, per run and store;
+    rejected listings are written with their reasons."""
+    L = Landing(spark, base_dir).stage_listings()
+    write_snapshot(I.quarantine_listings(L.bhx, L.wm), os.path.join(new_run_dir(spark, "refresh-audit"), "rejected"))
+    found = [X.categorize_listings(v, L.mapped.filter(F.col("chain") == c), how="left") for v, c in ((L.bhx_valid, "BHX"), (L.wm_valid, "WM"))]
+    return C.refresh_audit(L.bhx, L.wm, *found, L.translated, L.catalog_base)
+
+
+def retranslate_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Retry translations that the stored catalog lacks, and write the whole
+    catalog, with the repaired rows, as a new snapshot."""
+    L = Landing(spark, base_dir)
+    path = os.path.join(new_run_dir(spark, "retranslated"), "catalog")
+    C.write_catalog(C.retranslate(L.catalog_base.select(*CATALOG_FIELDS, "category_slug"), L.translator), path)
+    return spark.read.parquet(path).select(*CATALOG_FIELDS, "category_slug", "repaired")
+
+
 def upsert_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows inserted, modified and skipped per store and category."""
     L = Landing(spark, base_dir)

@@ -81,6 +81,12 @@ class Landing:
     def wm(self) -> DataFrame:
         return I.wm_listings(self.payloads)
 
+    def stage_listings(self) -> Landing:
+        """Write all listings once, for jobs that also account for those set
+        aside: pages are then parsed a single time."""
+        self.bhx, self.wm = stage(self.bhx, "bhx-listings"), stage(self.wm, "wm-listings")
+        return self
+
     @cached_property
     def bhx_menu(self) -> DataFrame:
         return X.flatten_bhx_menus(self.payloads)
@@ -129,19 +135,24 @@ class Landing:
         """BHX catalog updates, one per key; failed translations kept as ''."""
         recs = C.bhx_records(C.pick_latest_listing(self.bhx_categorized.withColumn("sku", F.col("id"))), self.base_url)
         recs = stage(recs.withColumn("drop_failed", F.lit(False)), "bhx-records")
-        return C.attach_translations(recs, self.catalog_base, self.translator)
+        return C.catalog_updates(C.with_translations(recs, self.catalog_base, self.translator))
 
     @cached_property
     def wm_feed(self) -> DataFrame:
         """WM catalog updates, one per key; failed fresh translations dropped."""
         recs = C.wm_records(C.pick_latest_listing(self.wm_categorized.withColumn("sku", F.col("id"))), self.tz)
         recs = stage(recs.withColumn("drop_failed", F.lit(True)), "wm-records")
-        return C.attach_translations(recs, self.catalog_base, self.translator)
+        return C.catalog_updates(C.with_translations(recs, self.catalog_base, self.translator))
+
+    @cached_property
+    def translated(self) -> DataFrame:
+        """The conformed records with English names, also those that fail to get one."""
+        return C.with_translations(self.records, self.catalog_base, self.translator)
 
     @cached_property
     def updates(self) -> DataFrame:
         """This period's catalog updates of both chains, one per key."""
-        return C.attach_translations(self.records, self.catalog_base, self.translator)
+        return C.catalog_updates(self.translated)
 
     @cached_property
     def refreshed(self) -> DataFrame:

@@ -8,44 +8,40 @@ import tempfile
 from pyspark.sql import functions as F
 
 from compare import norm
+from shelfspark.operators.ingest import quarantine_listings
 from shelfspark.plans.context import Landing
 from shelfspark.sources.schemas import CATALOG_FIELDS
 from shelfspark.streaming import payloads as P
 from shelfspark.streaming import requests as Q
 
 
-def land_by(df, key, folder, keys):
-    """Write one Parquet file per value of `key` (one landed snapshot each)."""
-    for i, k in enumerate(keys):
-        df.filter(F.col(key) == k).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"part-{i:04d}"))
-
-
 def rows(df):
     return sorted((norm(r) for r in df.select(*CATALOG_FIELDS, "category_slug").collect()), key=repr)
 
 
-def test_stream_catalog_equals_batch_with_restart(spark, small):
+def test_stream_catalog_equals_batch_however_runs_are_split(spark, small):
+    """Menus and trees land after their products, and the pages of one listing in
+    different files; the stream restarts in between and gets a file twice."""
     L = Landing(spark, small)
-    runs = sorted(r.run_id for r in L.payloads.select("run_id").distinct().collect())
     tmp = tempfile.mkdtemp(prefix="land-")
-    landing = os.path.join(tmp, "payloads")
-    out = os.path.join(tmp, "out")
-    half = len(runs) // 2
-    land_by(L.payloads, "run_id", landing, runs[:half])
-    P.stream_catalog(spark, landing + "/*", small, out, max_files_per_trigger=1)
-    # Restart on the same checkpoint after more snapshots land; replay a file too.
-    for i, k in enumerate(runs[half:], start=half):
-        L.payloads.filter(F.col("run_id") == k).coalesce(1).write.parquet(os.path.join(landing, f"part-{i:04d}"))
-    L.payloads.filter(F.col("run_id") == runs[0]).coalesce(1).write.parquet(os.path.join(landing, "part-again"))
-    streamed = P.stream_catalog(spark, landing + "/*", small, out, max_files_per_trigger=2)
-    batch = rows(L.refreshed)
-    got = rows(streamed)
-    only_stream = [r for r in got if r not in set(batch)]
-    only_batch = [r for r in batch if r not in set(got)]
-    # Allowed: WM rows the batch drops for a failed fresh translation may be
-    # kept with '' when an earlier micro-batch already stored that name with ''.
-    assert not only_batch
-    assert all(r[2] == "WM" and r[5] == "" for r in only_stream)
+    landing, out = os.path.join(tmp, "payloads"), os.path.join(tmp, "out")
+    menus = F.col("kind").isin("bhx_menus", "wm_categories")
+    part = F.when(menus, 2).otherwise(F.coalesce(F.col("page") % 2, F.lit(0)))
+    pages = L.payloads.withColumn("part", part)
+
+    def land(name, k):
+        pages.filter(F.col("part") == k).drop("part").coalesce(1).write.parquet(os.path.join(landing, name))
+
+    land("a", 0)
+    land("b b", 1)
+    before = P.stream_catalog(spark, landing + "/*", small, out, max_files_per_trigger=1)
+    assert rows(before) == rows(L.catalog_base)
+    land("c", 2)
+    land("d", 0)
+    streamed = P.stream_catalog(spark, landing + "/*", small, out, max_files_per_trigger=1)
+    assert rows(streamed) == rows(L.refreshed)
+    rejected = quarantine_listings(L.bhx, L.wm)
+    assert sorted(map(norm, P.rejected_listings(spark, out).collect()), key=repr) == sorted(map(norm, rejected.collect()), key=repr)
 
 
 def test_request_streams_equal_batch(spark, small):
