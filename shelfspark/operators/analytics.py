@@ -52,6 +52,24 @@ def discount_leaders(catalog: DataFrame, k: int = 5) -> DataFrame:
     return top.select("chain", "category", "rank", "store_id", "sku", "name", "price", "sys_price", "discount")
 
 
+def store_price_index(catalog: DataFrame) -> DataFrame:
+    """How dear each store is: 100 times the mean ratio of its price to the mean
+    price over all stores, for the products it shares with at least one other.
+
+    A product is a category and English name, a store's price for it the lowest
+    of its rows. `cheapest` counts the products no other store sells for less.
+    """
+    rows = catalog.filter((F.col("price") > 0) & (utrim("name_en") != ""))
+    prices = rows.groupBy("category", F.lower(utrim("name_en")).alias("match_name"), "chain", "store_id").agg(F.min("price").alias("price"))
+    # One row for each store that sells the product.
+    product = Window.partitionBy("category", "match_name")
+    prices = prices.withColumns({"sold_by": F.count("*").over(product), "mean": F.avg("price").over(product), "least": F.min("price").over(product)})
+    return prices.filter("sold_by > 1").groupBy("chain", "store_id").agg(
+        F.count("*").alias("products"), F.count_if(F.col("price") == F.col("least")).alias("cheapest"),
+        (100 * F.avg(F.col("price") / F.col("mean"))).alias("price_index"),
+    )
+
+
 def cross_chain_price_compare(catalog: DataFrame) -> DataFrame:
     """Products both chains sell under the same English name and category."""
     rows = catalog.filter((F.col("price") > 0) & (utrim("name_en") != "")).withColumn(

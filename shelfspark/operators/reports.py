@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.operators.ingest import with_error
@@ -214,3 +214,34 @@ def request_turnaround(requests: DataFrame, runs: DataFrame) -> DataFrame:
         F.when(F.col("next").isNull(), "waiting").when(failed, "failed").otherwise("completed").alias("status"),
         "next.run_id", "next.started_at", "next.finished_at", F.when(failed, F.col("next.error")).alias("error"), wait.alias("wait_seconds"),
     )
+
+
+def assortment_changes(listings: DataFrame, complete: DataFrame) -> DataFrame:
+    """Products that appeared on or vanished from a category page between two
+    crawls of it in a row.
+
+    `listings`: all listings of both chains, with reject_reason. `complete`: the
+    (run_id, store_id, link) of BHX crawls that cover their declared total;
+    other BHX crawls are passed over. Every WM crawl with an item counts.
+    """
+    page = ["chain", "store_id", "link"]
+    rows = listings.dropna(subset=["run_id", *page])
+    bhx = rows.filter("chain = 'BHX'").join(complete, on=["run_id", "store_id", "link"], how="left_semi")
+    rows = bhx.select(*rows.columns).unionByName(rows.filter("chain = 'WM'"))
+    line = Window.partitionBy(*page).orderBy("crawled_at", "run_id")
+    crawls = rows.groupBy(*page, "run_id").agg(F.max("fetched_at").alias("crawled_at"))
+    crawl = F.struct("run_id", "crawled_at")
+    crawls = crawls.select(*page, "run_id", crawl.alias("crawl"), F.row_number().over(line).alias("n"), F.lag(crawl).over(line).alias("before"), F.lead(crawl).over(line).alias("after"))
+
+    # A product's crawls on a page, in order: where one is missing in between, it had vanished.
+    found = rows.filter("reject_reason is null").select(*page, "run_id", F.col("id").alias("sku")).distinct().join(crawls, on=[*page, "run_id"])
+    own = Window.partitionBy(*page, "sku").orderBy("n")
+    found = found.withColumns({"last_n": F.lag("n").over(own), "next_n": F.lead("n").over(own)})
+    is_new = F.col("before").isNotNull() & ~F.col("last_n").eqNullSafe(F.col("n") - 1)
+    is_gone = F.col("after").isNotNull() & ~F.col("next_n").eqNullSafe(F.col("n") + 1)
+
+    def change(kind: str, later: str, earlier: str) -> Column:
+        return F.struct(F.lit(kind).alias("change"), F.col(f"{later}.run_id").alias("run_id"), F.col(f"{later}.crawled_at").alias("crawled_at"), F.col(f"{earlier}.run_id").alias("previous_run_id"))
+
+    changes = F.array_compact(F.array(F.when(is_new, change("added", "crawl", "before")), F.when(is_gone, change("removed", "after", "crawl"))))
+    return found.select(*page, "sku", F.explode(changes).alias("c")).select(*page, "c.run_id", "sku", "c.change", "c.crawled_at", "c.previous_run_id")

@@ -35,6 +35,11 @@ def cross_chain_price_compare(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.cross_chain_price_compare(_refreshed(spark, base_dir))
 
 
+def store_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How dear each store is, by the products it shares with others."""
+    return A.store_price_index(_refreshed(spark, base_dir))
+
+
 def ngram_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and products per search n-gram."""
     return A.ngram_index(_refreshed(spark, base_dir))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.operators import reports as R
 from shelfspark.operators import taxonomy as X
-from shelfspark.operators.ingest import explode_bhx_products, latest_per, usable
+from shelfspark.operators.ingest import explode_bhx_products, latest_per, page_completeness, usable
 from shelfspark.plans.context import Landing
-from shelfspark.session import new_run_dir
+from shelfspark.session import new_run_dir, stage
 from shelfspark.sources.sinks import read_json, write_json
 
 
@@ -71,3 +71,12 @@ def store_category_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 def menu_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Menu links each BHX store added or removed between consecutive crawls."""
     return R.menu_changes(X.flatten_bhx_menus(Landing(spark, base_dir).payloads))
+
+
+def assortment_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products added to or removed from each store's category pages between complete crawls."""
+    L = Landing(spark, base_dir)
+    columns = ["chain", "run_id", "store_id", "link", "fetched_at", "id", "reject_reason"]
+    listings = stage(L.bhx.select(*columns).unionByName(L.wm.select(*columns)), "listings")
+    complete = page_completeness(L.payloads).filter("complete").select("run_id", "store_id", "link")
+    return R.assortment_changes(listings, complete)

@@ -5,13 +5,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfspark.operators import matching as M
 from shelfspark.operators import stores as S
+from shelfspark.operators.catalog import union_feeds
 from shelfspark.plans.context import Landing
 from shelfspark.session import new_run_dir
-from shelfspark.sources.sinks import write_json, write_snapshot
-from shelfspark.sources.schemas import STORE_FIELDS
+from shelfspark.sources.sinks import read_json, write_json, write_snapshot
+from shelfspark.sources.schemas import PLACE_DOCUMENT, STORE_DOCUMENT, STORE_FIELDS
+from shelfspark.sources.tables import read_documents
 
 
 def flatten_wm_branches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,6 +119,20 @@ def rate_wm_stores(spark: SparkSession, base_dir: str) -> DataFrame:
     return _rate_and_write(spark, base_dir, "WM")
 
 
+def rate_stores_from_dumps(spark: SparkSession, stores_path: str, places_paths: dict[str, str], out_path: str) -> DataFrame:
+    """Rate the stores of both chains from JSON dumps alone.
+
+    `stores_path` holds the store master, `places_paths` each chain's map listings in
+    the order in which they were found. Writes the rated stores as JSON Lines
+    to the new folder `out_path` and returns them as read back.
+    """
+    stores = read_documents(spark, stores_path, STORE_DOCUMENT).drop("file", "pos")
+    places = [read_documents(spark, path, PLACE_DOCUMENT).drop("file").withColumn("chain", F.lit(chain)) for chain, path in places_paths.items()]
+    rated = union_feeds(*[M.rate_stores(stores, p, chain) for p, chain in zip(places, places_paths)]).drop("place_pos")
+    write_json(rated, out_path)
+    return read_json(spark, out_path, rated.schema)
+
+
 def _updated(L: Landing) -> DataFrame:
     return M.update_store_ratings(L.stores, _rated(L, "BHX"), _rated(L, "WM"))
 

@@ -89,6 +89,16 @@ STORE_FIELDS = [
     "districtId", "imageUrl", "totalScore", "reviewsCount", "phone", "url",
 ]
 
+#: Documents of the JSON dumps of the store master and of map listings.
+STORE_DOCUMENT = (
+    "_id struct<`$oid`: string>, store_id string, chain string, store_name string, name string, provinceId bigint, wardId bigint, "
+    "districtId bigint, imageUrl string, totalScore double, reviewsCount bigint, phone string, url string"
+)
+PLACE_DOCUMENT = (
+    "title string, city string, categoryName string, countryCode string, website string, imageUrl string, totalScore double, "
+    "reviewsCount bigint, phone string, url string"
+)
+
 RATING_FIELDS = ["imageUrl", "totalScore", "reviewsCount", "phone", "url"]
 
 REQUEST_BODY = (

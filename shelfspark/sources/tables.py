@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.sources.schemas import BODY_SCHEMAS, LIST_PATHS
@@ -100,14 +100,17 @@ def read_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, path: str, element_schema: str) -> DataFrame:
-    """Read UTF-8 files that each hold one JSON array of documents.
+    """Read a dump of UTF-8 files that each hold one JSON array of documents.
 
-    Element order is kept as `pos` (0-based, per file) and a Mongo-style
-    `_id: {"$oid": ...}` can be unwrapped by the caller. Each file is one task,
-    so large dumps should be split into many files.
+    `pos` numbers the documents from 0 through the whole dump, its files in order
+    of their paths. A Mongo-style `_id: {"$oid": ...}` can be unwrapped by the
+    caller. Each file is one task, so large dumps should be split into many files.
     """
-    raw = spark.read.text(path, wholetext=True).withColumn("file", F.input_file_name())
+    raw = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True).select("value", F.col("_metadata.file_path").alias("file"))
+    # One row for each file.
+    earlier = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = raw.select(F.col("file").alias("path"), F.coalesce(F.json_array_length("value"), F.lit(0)).alias("size"))
+    starts = sizes.select("path", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"))
     arr = F.from_json(F.col("value"), f"array<struct<{element_schema}>>")
-    return raw.select("file", F.posexplode(arr).alias("pos", "doc")).select(
-        "file", F.col("pos").cast("bigint").alias("pos"), "doc.*"
-    )
+    docs = raw.select("file", F.posexplode(arr).alias("i", "doc")).join(starts, F.col("file") == F.col("path"))
+    return docs.select("file", (F.col("start") + F.col("i")).alias("pos"), "doc.*")
