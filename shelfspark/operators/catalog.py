@@ -302,21 +302,23 @@ def category_slug(category: str | Column = "category") -> Column:
     return F.lower(F.replace(c, F.lit(" "), F.lit("_")))
 
 
-def upsert_catalog(current: DataFrame, updates: DataFrame) -> DataFrame:
+def upsert_catalog(current: DataFrame, updates: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Merge updates into the stored catalog by key.
 
     A stored key without an update keeps its row; a new key is inserted; a key
     in both takes the whole update (nulls included) unless the stored
     `crawled_at` is later. Nothing is deleted. Written as one union and one
-    aggregation, so each side is shuffled once by key.
+    aggregation, so each side is shuffled once by key. A job that reads only some
+    `fields` of the catalog names them: no others are then read or shuffled.
     """
     stored = current.select(*CATALOG_FIELDS, "category_slug", F.lit(0).alias("_src"))
     fresh = updates.select(*CATALOG_FIELDS, category_slug().alias("category_slug"), F.lit(1).alias("_src"))
-    rest = [c for c in CATALOG_FIELDS + ["category_slug"] if c not in CATALOG_KEY]
+    every = CATALOG_FIELDS + ["category_slug"]
+    rest = [c for c in every if c not in CATALOG_KEY and (fields is None or c in [*fields, "crawled_at"])]
     merged = stored.unionByName(fresh).groupBy(*CATALOG_KEY).agg(
         F.max_by(F.struct(*rest), F.struct("crawled_at", "_src")).alias("r")
     )
-    return merged.select(*CATALOG_KEY, "r.*").select(*CATALOG_FIELDS, "category_slug")
+    return merged.select(*CATALOG_KEY, "r.*").select(*[c for c in every if c in CATALOG_KEY + rest])
 
 
 def in_stores(rows: DataFrame, stores: DataFrame, how: str = "left_semi") -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.prices import is_bad_number
 from shelfspark.functions.text import is_blank, utrim
+from shelfspark.session import stage
 from shelfspark.sources.tables import first_char, parse_body, parse_ok
 
 CONTEXT = ["run_id", "chain", "kind", "store_id", "link", "page", "fetched_at"]
@@ -105,24 +106,61 @@ def latest_per(df: DataFrame, keys: list[str]) -> DataFrame:
 LISTING = ["run_id", "store_id", "link"]
 
 
+def _measured(pages: DataFrame) -> DataFrame:
+    """BHX product pages with their parsed body `j`, products and declared total."""
+    pages = with_error(pages).withColumn("j", parse_body("bhx_products"))
+    n = F.coalesce(F.size(F.col("j.data.products")), F.lit(-1))
+    return pages.withColumns({
+        "n_products": F.when(F.col("error").isNull() & (n > 0), n).otherwise(F.lit(0)).cast("bigint"),
+        "total": F.col("j.data.total").try_cast("bigint"),
+    })
+
+
 def bhx_product_pages(payloads: DataFrame) -> DataFrame:
-    """Every chosen BHX product page with its trim decision.
+    """Every chosen BHX product page with its parsed body and trim decision.
 
     One row per (run_id, store_id, link, page): the latest landed row of that
-    page. Pages are read in ascending order; a failed or empty page stops the
+    page. The data is hash-partitioned once by listing; all windows reuse it.
+    """
+    rows = of_kind(payloads, "bhx_products").repartition(*LISTING)
+    pages = _measured(latest_per(rows, LISTING + ["page"]))
+    return _trimmed(pages.select(*CONTEXT, "province_id", "district_id", "ward_id", "error", "j", "n_products", "total"))
+
+
+def bhx_page_sizes(payloads: DataFrame) -> DataFrame:
+    """`bhx_product_pages` without the bodies, for jobs that only count.
+
+    Pages are measured where they are read, and only their counts are written
+    and shuffled. Which of several rows of a page is the latest needs no body,
+    unless different ones were fetched at the same instant: the bodies of such
+    pages alone are compared.
+    """
+    rows = of_kind(payloads, "bhx_products")
+    key = LISTING + ["page", "fetched_at"]
+    # A null is told apart from no value, which plain hashing passes over.
+    instant = F.xxhash64(*[x for c in key for x in (F.col(c).isNull(), F.col(c))]).alias("instant")
+    digest = F.xxhash64("body").alias("digest")
+    pages = stage(_measured(rows).select(*key, "error", "n_products", "total", instant, digest), "page-sizes")
+    torn = pages.groupBy("instant").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).filter("a <> b").select("instant")
+    torn = stage(torn, "torn-pages")
+    greatest = F.lit(0)
+    if not torn.isEmpty():
+        last = with_keys(rows.select(*key, "body", instant), torn).groupBy(*key).agg(F.max("body").alias("body"))
+        last = last.select(instant, digest, F.lit(1).alias("greatest"))
+        pages = pages.join(last, on=["instant", "digest"], how="left")
+        greatest = F.coalesce("greatest", F.lit(0))
+    w = Window.partitionBy(*LISTING, "page").orderBy(F.col("fetched_at").desc(), greatest.desc())
+    latest = pages.repartition(*LISTING).withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
+    return _trimmed(latest.select(*key, "error", "n_products", "total"))
+
+
+def _trimmed(pages: DataFrame) -> DataFrame:
+    """Measured pages with running_rows and `kept`.
+
+    Pages are read in ascending order; a failed or empty page stops the
     listing, and the listing ends at the first page whose running product
     count reaches the declared total (a missing total counts as 0).
-    The data is hash-partitioned once by listing; both windows reuse it.
     """
-    rows = of_kind(payloads, "bhx_products").repartition(*LISTING)
-    pages = with_error(latest_per(rows, LISTING + ["page"]))
-    pages = pages.withColumn("j", parse_body("bhx_products"))
-    n = F.coalesce(F.size(F.col("j.data.products")), F.lit(-1))
-    pages = pages.select(
-        *CONTEXT, "province_id", "district_id", "ward_id", "error", "j",
-        F.when(F.col("error").isNull() & (n > 0), n).otherwise(F.lit(0)).cast("bigint").alias("n_products"),
-        F.col("j.data.total").try_cast("bigint").alias("total"),
-    )
     # A page without a number cannot come before page 1: nulls sort last.
     w = Window.partitionBy(*LISTING).orderBy(F.col("page").asc_nulls_last())
     upto_now = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -140,7 +178,7 @@ def bhx_product_pages(payloads: DataFrame) -> DataFrame:
 
 def trim_pages(payloads: DataFrame) -> DataFrame:
     """The BHX product pages a crawler would have read, one row per kept page."""
-    return bhx_product_pages(payloads).filter("kept").select(
+    return bhx_page_sizes(payloads).filter("kept").select(
         "run_id", "store_id", "link", "page", "n_products", "running_rows", "total"
     )
 
@@ -148,7 +186,7 @@ def trim_pages(payloads: DataFrame) -> DataFrame:
 def page_completeness(payloads: DataFrame) -> DataFrame:
     """Per BHX product listing: landed pages, kept pages and rows, and whether
     the kept rows cover the declared total of the first kept page."""
-    pages = bhx_product_pages(payloads)
+    pages = bhx_page_sizes(payloads)
     agg = pages.groupBy(*LISTING).agg(
         F.count_distinct("page").alias("landed_pages"),
         F.count_if("kept").alias("kept_pages"),

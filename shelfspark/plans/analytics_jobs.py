@@ -11,48 +11,48 @@ from shelfspark.operators.learn import predict_categories as predict
 from shelfspark.plans.context import Landing
 
 
-def _refreshed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Landing(spark, base_dir).refreshed
+def _refreshed(spark: SparkSession, base_dir: str, *fields: str) -> DataFrame:
+    return Landing(spark, base_dir).refreshed_with(*fields)
 
 
 def store_category_price_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product count and price range per store and category."""
-    return A.store_category_price_stats(_refreshed(spark, base_dir))
+    return A.store_category_price_stats(_refreshed(spark, base_dir, "price", "sys_price"))
 
 
 def unit_price_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cheapest products per 100 g or 100 ml per chain and category."""
-    return A.unit_price_ranking(_refreshed(spark, base_dir))
+    return A.unit_price_ranking(_refreshed(spark, base_dir, "name", "price", "unit", "net_unit_value"))
 
 
 def discount_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deepest real discounts per chain and category."""
-    return A.discount_leaders(_refreshed(spark, base_dir))
+    return A.discount_leaders(_refreshed(spark, base_dir, "name", "price", "sys_price"))
 
 
 def cross_chain_price_compare(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products both chains sell under one English name, with the price gap."""
-    return A.cross_chain_price_compare(_refreshed(spark, base_dir))
+    return A.cross_chain_price_compare(_refreshed(spark, base_dir, "name_en", "price"))
 
 
 def store_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """How dear each store is, by the products it shares with others."""
-    return A.store_price_index(_refreshed(spark, base_dir))
+    return A.store_price_index(_refreshed(spark, base_dir, "name_en", "price"))
 
 
 def ngram_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and products per search n-gram."""
-    return A.ngram_index(_refreshed(spark, base_dir))
+    return A.ngram_index(_refreshed(spark, base_dir, "token_ngrams"))
 
 
 def ngram_product_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 20 catalog rows for the phrase 'fresh milk'."""
-    return A.ngram_product_search(_refreshed(spark, base_dir))
+    return A.ngram_product_search(_refreshed(spark, base_dir, "name", "name_en", "token_ngrams"))
 
 
 def product_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Connected components of products sharing an English name."""
-    return A.product_identity_clusters(_refreshed(spark, base_dir))
+    return A.product_identity_clusters(_refreshed(spark, base_dir, "name_en"))
 
 
 def approx_distinct_products(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def approx_distinct_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median and 90th percentile price per chain and category."""
-    return A.approx_price_quantiles(_refreshed(spark, base_dir))
+    return A.approx_price_quantiles(_refreshed(spark, base_dir, "price"))
 
 
 def predict_categories(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -158,3 +158,7 @@ class Landing:
     def refreshed(self) -> DataFrame:
         """The stored catalog with this period's updates merged in (not written)."""
         return C.upsert_catalog(self.catalog_base, self.updates)
+
+    def refreshed_with(self, *fields: str) -> DataFrame:
+        """`refreshed` with the catalog key, crawled_at and these fields only."""
+        return C.upsert_catalog(self.catalog_base, self.updates, list(fields))
