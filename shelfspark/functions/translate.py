@@ -17,10 +17,11 @@ import sys
 from collections.abc import Callable, Iterator
 from typing import Protocol
 
-from pyspark import cloudpickle
+from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.session import stage
 
 # Ship this module's task code by value, so Python workers need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -71,8 +72,8 @@ def model_translate(
 ) -> DataFrame:
     """Translate distinct names with a user-supplied model, in Arrow batches.
 
-    `translator_factory` is called once per Python worker process (the model
-    is cached on the worker), and must return an object with
+    `translator_factory` is called once per Python worker process (the worker
+    keeps the model until another job's takes its place), and must return an object with
     `translate_batch(list[str]) -> list[str]`. Any exception for a batch
     is retried one name at a time; a name that still fails gets ''.
     Output `name, name_en, failed`.
@@ -91,6 +92,7 @@ def model_translate(
         registry = builtins.__dict__.setdefault("_shelfspark_models", {})
         model = registry.get(model_key)
         if model is None:
+            registry.clear()
             model = registry.setdefault(model_key, translator_factory())
         for pdf in batches:
             texts = [t if isinstance(t, str) else "" for t in pdf["name"].tolist()]
@@ -115,6 +117,19 @@ def model_translate(
     return names.select("name").mapInPandas(run, "name string, name_en string, failed boolean")
 
 
+def ship_glossary(glossary: DataFrame) -> Callable[[], BatchTranslator]:
+    """A factory of `GlossaryModel`s for `model_translate`.
+
+    Spark writes the glossary as one file and copies it to every worker, so
+    workers need no access to the place the glossary comes from.
+    """
+    spark = glossary.sparkSession
+    file = stage(glossary.select("word", "english").coalesce(1), "glossary-model").inputFiles()[0]
+    spark.sparkContext.addFile(file)
+    name = file.rsplit("/", 1)[-1]
+    return lambda: GlossaryModel(SparkFiles.get(name))
+
+
 class GlossaryModel:
     """A word-for-word translator loaded from a glossary Parquet file.
 

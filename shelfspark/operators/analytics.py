@@ -3,10 +3,13 @@ identities and approximate summaries."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.functions.text import name_ngrams, utrim
+from shelfspark.functions.similarity import jaccard_pairs
+from shelfspark.functions.text import name_ngrams, tokenize, utrim
 from shelfspark.operators.graph import connected_components
 from shelfspark.session import stage
 
@@ -88,6 +91,76 @@ def cross_chain_price_compare(catalog: DataFrame) -> DataFrame:
     )
 
 
+def equivalent_products(catalog: DataFrame) -> DataFrame:
+    """For each BHX product the WM product with the most similar English name, of
+    the same category and pack size, with both prices and the gap in percent.
+
+    Names are compared by their distinct character bigrams and must share more
+    than half of them; ties go to the least WM sku. A product is a category and
+    sku over all stores. Its price is the least among its rows whose pack size the
+    other product has too. Each distinct name of a pack size is compared once,
+    whatever the number of stores and products that carry it.
+    """
+    pack = ["category", "unit", "net_unit_value"]
+    rows = catalog.filter("price > 0").dropna(subset=pack)
+    # One row per product, pack size and name: prices, names and pairs all come from it.
+    rows = stage(rows.groupBy("chain", *pack, "sku", "name_en").agg(F.min("price").alias("price")), "offers")
+    bhx, wm = rows.filter("chain = 'BHX'"), rows.filter("chain = 'WM'")
+
+    def named(names: DataFrame, side: str) -> DataFrame:
+        return names.select(*pack, F.col("name_en").alias(side), F.array_distinct(name_ngrams("name_en")).alias("elements"))
+
+    # Of the WM products that share a name, only the least sku can be chosen.
+    wm_names = wm.groupBy(*pack, "name_en").agg(F.min("sku").alias("wm_sku"))
+    pairs = jaccard_pairs(named(bhx.select(*pack, "name_en").distinct(), "a"), named(wm_names, "b"), pack)
+    pairs = pairs.join(wm_names.withColumnRenamed("name_en", "b"), on=[*pack, "b"])
+    choice = F.min(F.struct((-F.col("score")).alias("score"), "wm_sku")).alias("best")
+    per_name = pairs.groupBy(*pack, F.col("a").alias("name_en")).agg(choice)
+    best = bhx.join(per_name, on=[*pack, "name_en"]).groupBy("category", F.col("sku").alias("bhx_sku")).agg(F.min("best").alias("best"))
+    best = best.select("category", "bhx_sku", "best.wm_sku", (-F.col("best.score")).alias("score"))
+
+    def least(offers: DataFrame, chain: str) -> DataFrame:
+        return offers.groupBy(*pack, F.col("sku").alias(f"{chain}_sku")).agg(F.min("price").alias(f"{chain}_price"))
+
+    priced = best.join(least(bhx, "bhx"), on=["category", "bhx_sku"]).join(least(wm, "wm"), on=[*pack, "wm_sku"])
+    prices = [F.min(c).alias(c) for c in ("bhx_price", "wm_price")]
+    return priced.groupBy("category", "bhx_sku", "wm_sku", "score").agg(*prices).withColumn(
+        "gap_pct", (F.col("wm_price") - F.col("bhx_price")) / F.col("bhx_price") * 100
+    )
+
+
+#: A week's basics, in the words that product names use.
+SHOPPING_LIST = ("fresh milk", "chicken egg", "pork", "fish", "rice")
+
+
+def shopping_list_stores(catalog: DataFrame, items: Sequence[str] = SHOPPING_LIST) -> DataFrame:
+    """Stores ranked by how many of the listed items they carry, then by the total
+    price of the cheapest product for each, with these products.
+
+    A product offers an item when its English name has all the item's search
+    words, in any order. Items that repeat another's words count once, and
+    items without a search word not at all.
+    """
+    if not items:
+        raise ValueError("the shopping list is empty")
+    wanted = {frozenset(w for w in i.lower().split() if len(w) > 1): i for i in reversed(items)}
+    lists = [F.struct(F.lit(i).alias("item"), tokenize(F.lit(i)).alias("words")) for i in wanted.values()]
+    words = tokenize("name_en")
+    offered = F.filter(F.array(*lists), lambda i: (F.size(i["words"]) > 0) & (F.size(F.array_except(i["words"], words)) == 0))
+    store = ["chain", "store_id"]
+    rows = catalog.filter("price > 0 and store_id is not null").select(*store, "price", "sku", "category", "name_en", F.explode(offered).alias("i"))
+    picks = rows.groupBy(*store, "i.item").agg(F.min(F.struct("price", "sku", "category", "name_en")).alias("pick"))
+    stores = picks.groupBy(*store).agg(F.count("*").alias("items_found"), F.sum("pick.price").alias("total_price"))
+    # Stores are numbered among those with as many items, after all stores with more.
+    sizes = stores.groupBy("items_found").agg(F.count("*").alias("n"))
+    more = sizes.select("items_found", F.coalesce(F.sum("n").over(Window.orderBy(F.desc("items_found")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("ahead"))
+    place = F.row_number().over(Window.partitionBy("items_found").orderBy("total_price", *store))
+    ranked = stores.withColumn("place", place).join(more, on="items_found").withColumn("rank", (F.col("ahead") + F.col("place")).cast("int"))
+    return picks.join(ranked, on=store).select(
+        "rank", *store, "item", "pick.category", "pick.sku", "pick.name_en", "pick.price", "items_found", "total_price"
+    )
+
+
 def ngram_index(catalog: DataFrame) -> DataFrame:
     """Inverted index: per search n-gram, the rows and products carrying it."""
     grams = catalog.select("chain", "sku", F.explode(F.array_distinct("token_ngrams")).alias("ngram"))

@@ -122,6 +122,44 @@ def price_history(bhx_categorized: DataFrame, wm_categorized: DataFrame) -> Data
     ).withColumn("change_pct", F.when(before != 0, (F.col("price") - before) / before * 100))
 
 
+def _real_date(text: Column) -> Column:
+    """The date that a text begins with as yyyy-MM-dd, or null."""
+    day = F.substring(text, 1, 10)
+    return F.when(day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), day.try_cast("date"))
+
+
+def promotion_periods(bhx_categorized: DataFrame, wm_categorized: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """The periods for which each store announced a product as on sale, with the
+    lowest price. Offers that overlap or follow each other day by day are one period.
+
+    An offer lasts for the days it states, both included; one without real dates,
+    and every WM offer, for the local day it was seen.
+    """
+    key = ["chain", "category", "store_id", F.col("id").alias("sku")]
+    seen = local_date("fetched_at", tz).cast("date")
+    block = price_columns(first_price("campaigns", "product_prices"))
+    sale, listed = to_number("sale_price", 0), to_number("price", 0)
+    bhx = bhx_categorized.select(
+        *key, seen.alias("seen"), block["price"].cast("double").alias("price"), block["sys_price"].cast("double").alias("sys_price"),
+        _real_date(block["date_begin"]).alias("first"), _real_date(block["date_end"]).alias("last"),
+    )
+    wm = wm_categorized.select(*key, seen.alias("seen"), effective_price(sale, listed).alias("price"), listed.alias("sys_price"))
+    offers = bhx.unionByName(wm, allowMissingColumns=True).filter("price > 0 and price < sys_price")
+    stated = F.col("first") <= F.col("last")
+    days = {"begin_day": F.when(stated, F.col("first")).otherwise(F.col("seen")), "end_day": F.when(stated, F.col("last")).otherwise(F.col("seen"))}
+    # One row for each pair of days, so a product's window stays small however often it was listed.
+    offers = offers.withColumns(days).groupBy(*CATALOG_KEY, "begin_day", "end_day").agg(F.min("price").alias("price"))
+    in_order = Window.partitionBy(*CATALOG_KEY).orderBy("begin_day", "end_day")
+    reached = F.max("end_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("begin_day") > F.date_add(reached, 1), F.lit(True)).cast("int")
+    periods = offers.withColumn("begins", begins).withColumn("period", F.sum("begins").over(in_order))
+    merged = periods.groupBy(*CATALOG_KEY, "period").agg(
+        F.min("begin_day").alias("begin_day"), F.max("end_day").alias("end_day"), F.min("price").alias("lowest_price")
+    )
+    length = (F.date_diff("end_day", "begin_day") + 1).cast("bigint")
+    return merged.select(*CATALOG_KEY, "begin_day", "end_day", length.alias("days"), "lowest_price")
+
+
 # --------------------------------------------------------------------------- #
 # Conforming to the catalog record (without translation)
 # --------------------------------------------------------------------------- #

@@ -203,6 +203,41 @@ def page_completeness(payloads: DataFrame) -> DataFrame:
     )
 
 
+def recrawl_worklist(payloads: DataFrame) -> DataFrame:
+    """Every store's link whose latest crawl broke off, with the page to resume from.
+
+    BHX links are read page by page: a crawl is finished when its pages cover the
+    declared total or a page without products was reached. WM links have one
+    page, which must have landed without an error. `reason` is the error of the
+    page to resume from, or 'missing'.
+    """
+    link = ["chain", "store_id", "link"]
+    rows = payloads.filter(F.col("kind").isin("bhx_products", "wm_items") & (F.col("page") >= 1)).dropna(subset=link)
+    runs = rows.groupBy(*link, "run_id").agg(F.max("fetched_at").alias("at"))
+    latest = runs.groupBy(*link).agg(F.max(F.struct("at", "run_id")).alias("r")).select(*link, "r.run_id", F.col("r.at").alias("last_attempt_at"))
+    latest = stage(latest, "latest-crawls")
+    # Bodies are read of the runs that are some link's latest.
+    rows = with_keys(rows, latest.select("chain", "store_id", "run_id").distinct())
+
+    pages = bhx_page_sizes(rows).join(latest.drop("last_attempt_at"), on=LISTING)
+    # Kept pages numbered from 1 without a gap: the first other page is where to resume.
+    nth = F.row_number().over(Window.partitionBy(*link, "run_id").orderBy(F.desc("kept"), "page"))
+    in_line = F.col("kept") & (F.col("page") == F.col("nth"))
+    covered = F.col("kept") & (F.col("running_rows") >= F.coalesce("total", F.lit(0)))
+    landed = F.map_from_entries(F.collect_list(F.struct("page", F.coalesce("error", F.lit("")).alias("error"))))
+    bhx = pages.withColumn("nth", nth).groupBy(*link, "run_id").agg(
+        (F.count_if(in_line) + 1).cast("int").alias("resume_page"), F.max(covered).alias("covered"), landed.alias("landed")
+    )
+    error = F.col("landed")[F.col("resume_page")]
+    bhx = bhx.filter(~F.col("covered") & ~F.coalesce(error == "", F.lit(False))).select(*link, "run_id", "resume_page", F.coalesce(error, F.lit("missing")).alias("reason"))
+
+    items = with_error(of_kind(rows, "wm_items"))
+    first = F.when((F.col("page") == 1) & F.col("error").isNotNull(), F.struct("fetched_at", "body"))
+    wm = items.groupBy(*link, "run_id").agg(F.max(F.col("error").isNull()).alias("done"), F.max_by("error", first).alias("error"))
+    wm = wm.filter("not done").select(*link, "run_id", F.lit(1).alias("resume_page"), F.coalesce("error", F.lit("missing")).alias("reason"))
+    return bhx.unionByName(wm).join(latest, on=[*link, "run_id"]).select(*link, "run_id", "resume_page", "reason", "last_attempt_at")
+
+
 def explode_bhx_products(payloads: DataFrame) -> DataFrame:
     """One row per product element of the kept BHX pages, fields as landed."""
     kept = bhx_product_pages(payloads).filter("kept")

@@ -40,6 +40,16 @@ def store_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.store_price_index(_refreshed(spark, base_dir, "name_en", "price"))
 
 
+def equivalent_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The WM product most similar to each BHX product, with the price gap."""
+    return A.equivalent_products(_refreshed(spark, base_dir, "name_en", "price", "unit", "net_unit_value"))
+
+
+def shopping_list_stores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stores that carry most of a week's basics at the lowest total price."""
+    return A.shopping_list_stores(_refreshed(spark, base_dir, "name_en", "price"))
+
+
 def ngram_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and products per search n-gram."""
     return A.ngram_index(_refreshed(spark, base_dir, "token_ngrams"))

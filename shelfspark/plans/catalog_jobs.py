@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from shelfspark.functions.quantities import name_quantity, with_quantities
 from shelfspark.functions.prices import first_price, price_columns, to_number
 from shelfspark.functions.text import char_ngrams, tokenize
+from shelfspark.functions.translate import model_translate, ship_glossary
 from shelfspark.operators import catalog as C
 from shelfspark.operators import ingest as I
 from shelfspark.operators import taxonomy as X
 from shelfspark.plans.context import Landing
 from shelfspark.session import new_run_dir, stage
 from shelfspark.sources.schemas import CATALOG_FIELDS
+from shelfspark.sources.landing import add_to_landing, read_landing
 from shelfspark.sources.sinks import write_snapshot
 from shelfspark.sources.tables import read_payloads as scan_payloads
 from shelfspark.streaming.requests import decode_requests as decode
@@ -94,6 +96,19 @@ def payload_error_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def recrawl_worklist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links whose latest crawl broke off, with the page to resume from and why."""
+    return I.recrawl_worklist(Landing(spark, base_dir).payloads)
+
+
+def partition_landing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Copy the landing, each response once, into folders by kind and fetch date,
+    and return the copy."""
+    path = os.path.join(new_run_dir(spark, "landing"), "payloads")
+    add_to_landing(Landing(spark, base_dir).payloads, path)
+    return read_landing(spark, path)
+
+
 # --------------------------------------------------------------------------- #
 # Listing fields
 # --------------------------------------------------------------------------- #
@@ -219,13 +234,10 @@ def translate_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def translate_names_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct uncached names translated in Arrow batches by a model loaded
-    once per worker; here the model is the glossary file loaded as weights."""
-    from shelfspark.functions.translate import GlossaryModel, model_translate
-
+    once per worker; here the model is the glossary, shipped as a file of weights."""
     L = Landing(spark, base_dir)
     names = _untranslated(L).select("name").distinct()
-    path = os.path.join(base_dir, "glossary.parquet")
-    return model_translate(names, lambda: GlossaryModel(path))
+    return model_translate(names, ship_glossary(L.glossary))
 
 
 def tokenize_names(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -342,6 +354,12 @@ def store_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.price_history(L.bhx_categorized, L.wm_categorized)
 
 
+def promotion_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each store had a product on sale, overlapping offers merged."""
+    L = Landing(spark, base_dir)
+    return C.promotion_periods(L.bhx_categorized, L.wm_categorized, L.tz)
+
+
 def latest_crawl_runs(L: Landing) -> DataFrame:
     """Each store's latest crawl: the run whose usable product or item pages
     were fetched last (ties to the greatest run id)."""

@@ -1,4 +1,4 @@
-"""Price index and assortment changes against plain-Python versions of their rules."""
+"""Price index, similar products, shopping lists and assortment changes against plain-Python versions of their rules."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ from collections import defaultdict
 
 import pytest
 
-from shelfspark.operators.analytics import store_price_index
+from shelfspark.functions import similarity
+from shelfspark.operators.analytics import SHOPPING_LIST, equivalent_products, shopping_list_stores, store_price_index
 from shelfspark.plans import catalog_jobs, report_jobs
 from shelfspark.plans.context import Landing
+from shelfspark.session import stage
 
 
 def test_price_index(spark, small):
@@ -31,6 +33,55 @@ def test_price_index(spark, small):
         assert r.price_index == pytest.approx(100 * sum(ratios[store]) / len(ratios[store]))
 
 
+def search_words(name):
+    return [w for w in (name or "").lower().split() if len(w) > 1]
+
+
+@pytest.mark.parametrize("split", [20_000, 2])
+def test_equivalent_products(spark, small, split, monkeypatch):
+    """All comparable rows scored one by one, also with every common n-gram split over tasks."""
+    monkeypatch.setattr(similarity, "SPLIT", split)
+    catalog = Landing(spark, small).refreshed.select("chain", "store_id", "category", "sku", "name_en", "price", "unit", "net_unit_value")
+    packs = defaultdict(lambda: defaultdict(list))
+    for r in catalog.collect():
+        if r.price and r.price > 0 and r.unit is not None and r.net_unit_value is not None:
+            grams = {w[i : i + 2] for w in search_words(r.name_en) for i in range(len(w) - 1)}
+            packs[r.category, r.unit, r.net_unit_value][r.chain].append((r.sku, grams, r.price))
+    pairs = defaultdict(list)
+    for (category, *_), rows in packs.items():
+        for a, x, p in rows["BHX"]:
+            for b, y, q in rows["WM"]:
+                pairs[category, a, b].append((len(x & y) / len(x | y) if x | y else 0, p, q))
+    best = {}
+    for (category, a, b), found in pairs.items():
+        score = max(s for s, _, _ in found)
+        if score > 0.5:
+            p, q = min(p for _, p, _ in found), min(q for _, _, q in found)
+            best[category, a] = min(best.get((category, a), (0,)), (-score, b, p, q, (q - p) / p * 100))
+    got = {(r.category, r.bhx_sku): (-r.score, r.wm_sku, r.bhx_price, r.wm_price, r.gap_pct) for r in equivalent_products(catalog).collect()}
+    assert got == best and got
+
+
+def test_shopping_list(spark, medium):
+    catalog = Landing(spark, medium).refreshed.select("chain", "store_id", "category", "sku", "name_en", "price")
+    catalog = stage(catalog, "catalog")
+    picks = defaultdict(dict)
+    for r in catalog.collect():
+        for item in SHOPPING_LIST:
+            if r.store_id is not None and r.price and r.price > 0 and set(search_words(item)) <= set(search_words(r.name_en)):
+                of, pick = picks[r.chain, r.store_id], (r.price, r.sku, r.category, r.name_en)
+                of[item] = min(of.get(item, pick), pick)
+    order = sorted(picks, key=lambda s: (-len(picks[s]), sum(p[0] for p in picks[s].values()), s))
+    want = {
+        (n, *store, item, category, sku, name, price, len(picks[store]), sum(p[0] for p in picks[store].values()))
+        for n, store in enumerate(order, 1) for item, (price, sku, category, name) in picks[store].items()
+    }
+    got = shopping_list_stores(catalog).collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+    other = shopping_list_stores(catalog, ["EGG  Chicken", "chicken egg", "x", "rice"]).collect()
+    assert {(r.chain, r.store_id, r.sku) for r in other if r.item != "rice"} == {(r.chain, r.store_id, r.sku) for r in got if r.item == "chicken egg"}
+
+
 def test_assortment_changes(spark, medium):
     L = Landing(spark, medium)
     complete = {(r.run_id, r.store_id, r.link) for r in catalog_jobs.page_completeness(spark, medium).filter("complete").collect()}
