@@ -38,12 +38,14 @@ class WordIds(dict):
     """word -> its token ids (little-endian unsigned 32-bit), for tokenizers that
     drop white space and never join words. Words repeat, so nearly all of a
     corpus is looked up. A word of plain Latin letters and marks is split as the
-    tokenizer would and goes straight to its model; others go through all of it."""
+    tokenizer would and its parts go straight to the model; others go through the
+    whole tokenizer. Parts are held as words of their own. Long words with capitals
+    or marks are rare and too many to hold: their parts are joined each time."""
 
-    def __init__(self, spec: str, most: int = 4_000_000):
+    def __init__(self, spec: str, most: int = 2_000_000, short: int = 8):
         super().__init__()
         self.whole = Tokenizer.from_str(spec)
-        self.most, self.pieces = most, {}
+        self.most, self.short = most, short
         shape = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.shape = {i: shape.pre_tokenize_str(chr(i))[0][0] for i in range(256) if chr(i).lower() == chr(i) and not chr(i).isspace()}
 
@@ -52,30 +54,30 @@ class WordIds(dict):
             return self._whole(text)
         if len(self) > self.most:
             self.clear()
-            self.pieces.clear()
         return b"".join(map(self.__getitem__, text.split()))
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _piece(self, piece: str) -> bytes:
-        if piece not in self.pieces:
-            tokens = self.whole.model.tokenize(piece.translate(self.shape))
-            self.pieces[piece] = np.array([t.id for t in tokens], "<u4").tobytes()
-        return self.pieces[piece]
-
     def __missing__(self, word: str) -> bytes:
-        if len(word) > 100 or max(word) > "\xff" or "<|" in word:
-            ids = self._whole(word)
+        if len(word) > 100:
+            return self._whole(word)
+        if max(word) > "\xff" or "<|" in word:
+            self[word] = ids = self._whole(word)
+            return ids
+        low = word.lower()
+        if low.isalpha():
+            parts = [low]
+        elif low[:-1].isalpha() and low[-1] in ".,":
+            parts = [low[:-1], low[-1]]
         else:
-            low = word.lower()
-            if low.isalpha():
-                ids = self._piece(low)
-            elif low[:-1].isalpha() and low[-1] in ".,":
-                ids = self._piece(low[:-1]) + self._piece(low[-1])
-            else:
-                ids = b"".join(map(self._piece, _SPLIT.findall(low)))
-        if len(word) <= 100:
+            parts = _SPLIT.findall(low)
+        if parts == [word]:
+            tokens = self.whole.model.tokenize(word.translate(self.shape))
+            self[word] = ids = np.array([t.id for t in tokens], "<u4").tobytes()
+            return ids
+        ids = b"".join(map(self.__getitem__, parts))
+        if len(word) <= self.short:
             self[word] = ids
         return ids
 
@@ -131,6 +133,7 @@ def _pack(spec, length: int, keep: Callable | None):
         closes = np.zeros(max(vocabulary.values()) + 2, bool)
         closes[[i for t, i in vocabulary.items() if re.fullmatch(r"[.!?]+(</w>)?", t)]] = True
         number = TaskContext.get().partitionId() << 32
+        end = np.array([END], "<u4").tobytes()
         docs: list[tuple] = []
         held = 0
 
@@ -143,7 +146,7 @@ def _pack(spec, length: int, keep: Callable | None):
             edges = np.union1d(cuts, ends)[:-1]
             stops = np.append(edges[1:], ends[-1])
             doc, seq = np.searchsorted(ends, edges, "right"), np.searchsorted(cuts, edges, "right") - 1
-            raw = memoryview(stream.astype("<u4").tobytes())
+            raw = memoryview(stream.tobytes())
             crc = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(edges.tolist(), stops.tolist())]
             columns = {
                 "doc_id": pa.array([docs[d][0] for d in doc], pa.int64()), "start": edges - first[doc], "length": stops - edges,
@@ -158,7 +161,7 @@ def _pack(spec, length: int, keep: Callable | None):
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.append(np.frombuffer(words.encode(text or ""), "<u4"), END).astype(np.int64)
+                ids = np.frombuffer(words.encode(text or "") + end, "<u4")
                 docs.append((doc_id, ids))
                 held += len(ids)
                 if held >= CHUNK:
