@@ -21,6 +21,7 @@ from shelfspark.operators import taxonomy as X
 from shelfspark.plans.context import Landing
 from shelfspark.session import new_run_dir, stage
 from shelfspark.sources.schemas import CATALOG_FIELDS
+from shelfspark.sources.catalog_store import read_catalog, refresh_categories
 from shelfspark.sources.landing import add_to_landing, read_landing
 from shelfspark.sources.sinks import write_snapshot
 from shelfspark.sources.tables import read_payloads as scan_payloads
@@ -287,6 +288,20 @@ def catalog_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return refresh_catalog(Landing(spark, base_dir), new_run_dir(spark, "catalog-refresh"))
 
 
+def stored_catalog_refresh(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Refresh the catalog kept in the folder `store`, one folder per category, and
+    return its newest version.
+
+    Only categories with new listings are read, merged and written. The first
+    refresh of a new folder (by default one for this run) starts from `catalog_base`.
+    """
+    store = store or new_run_dir(spark, "catalog-store")
+    current = read_catalog(spark, store)
+    L = Landing(spark, base_dir, tables={} if current is None else {"catalog_base": current})
+    refresh_categories(stage(L.updates, "catalog-updates"), store, L.catalog_base)
+    return read_catalog(spark, store).select(*CATALOG_FIELDS, "category_slug")
+
+
 def requested_store_refresh(spark: SparkSession, base_dir: str, stores: list[tuple[str, str]] | None = None) -> DataFrame:
     """Refresh the catalog rows of chosen stores only, given as (chain, store_id);
     by default those that accepted crawl requests ask for.
