@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from shelfspark.operators import ingest as I
 from shelfspark.sources.schemas import PAYLOADS
 
@@ -25,3 +27,21 @@ def test_counts_equal_those_of_parsed_pages(spark):
     # Unless bodies must be compared, none leaves the task that reads it.
     calm = I.bhx_page_sizes(spark.createDataFrame(rows[:9], PAYLOADS))
     assert "body" not in calm._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tasks_hold_a_bounded_number_of_pages(spark, monkeypatch):
+    """However well the bodies compress, more pages go to more tasks; at most so
+    many tasks that Spark need not sort what it shuffles."""
+    monkeypatch.setattr(I, "TASK_PAGES", 10)
+    for kind, chain, explode, data in (
+        ("bhx_products", "BHX", I.explode_bhx_products, {"total": 1, "products": [{"id": "1"}]}),
+        ("wm_items", "WM", I.explode_wm_items, {"items": [{"id": "1"}]}),
+    ):
+        body = json.dumps({"data": data})
+        rows = [("r", chain, kind, "s", None, None, None, f"/{n}", 1, 200, dt.datetime(2026, 3, 2), body) for n in range(200)]
+        pages = explode(spark.createDataFrame(rows, PAYLOADS))
+        held = pages.groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in held) == 200
+        assert max(r["count"] for r in held) <= 30
+    monkeypatch.setattr(I, "PLAIN_TASKS", 5)
+    assert I.by_listing(spark.createDataFrame(rows, PAYLOADS), "wm_items").rdd.getNumPartitions() == 5
