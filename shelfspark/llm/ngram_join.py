@@ -43,6 +43,8 @@ SHARED = 16
 MEETING = 50_000
 #: Bits of the filter that keeps sets no candidate pair asks for from the shuffle.
 FILTER_BITS = 1 << 26
+#: Rows of a batch that are worked on, and handed back to Spark, at once.
+SLICE = 1000
 
 
 def ngram_set(text: str | None, n: int) -> np.ndarray:
@@ -109,10 +111,17 @@ def linked(probe: np.ndarray, members: list[np.ndarray], percent: int) -> list[b
     return found
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so what a task makes of them takes little memory."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE):
+            yield batch.slice(start, SLICE)
+
+
 def _sets(n: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in _slices(batches):
             sizes, nodes, grams = [], [], []
             for text in batch.column("text"):
                 s = ngram_set(text.as_py(), n)
@@ -151,7 +160,7 @@ def _prefixes(percent: int, frequent, meeting: int):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, count = frequent.value
-        for batch in batches:
+        for batch in _slices(batches):
             grams, parts, nodes = [], [], []
             for node, raw in zip(batch.column("node").to_pylist(), batch.column("grams")):
                 s = unpacked(raw.as_py())
@@ -187,7 +196,7 @@ def _asked(bits):
 
 def _compare(percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             a, b = batch.column("a").to_numpy(), batch.column("b").to_numpy()
             probes, members = batch.column("probe"), batch.column("member").to_pylist()
             runs = [0, *(np.flatnonzero(a[1:] != a[:-1]) + 1).tolist(), len(a)] if len(a) else [0]

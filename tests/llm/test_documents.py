@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +62,14 @@ def test_one_row_of_each_group_stays_where_ids_repeat_or_lack(spark):
     assert got == Counter([(1, a), (2, b), (3, c), (3, d), (None, e), (None, ""), (None, "")])
 
 
+def test_ngram_sets_of_a_large_batch_come_in_small_ones():
+    texts = [f"text number {i} of a large batch" for i in range(2500)]
+    large = pa.RecordBatch.from_pydict({"doc_id": range(2500), "text": texts})
+    made = list(ngram_join._sets(5)([large]))
+    assert [len(b) for b in made] == [1000, 1000, 500]
+    assert pa.Table.from_batches(made)["doc_id"].to_pylist() == list(range(2500))
+
+
 def test_prefix_tree_walk_finds_what_sets_say():
     rng = np.random.default_rng(0)
     for _ in range(300):
