@@ -134,6 +134,13 @@ def test_approx_quantiles_rank_rule(spark, small):
             assert below <= q + 0.01 and at_or_below >= q - 0.01
 
 
+def test_predict_categories_scores_listings_already_parsed(spark, small):
+    """Pages are parsed before training, not again for each pass over the listings."""
+    plan = A.predict_categories(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "bhx_menus" in plan
+    assert "bhx_products" not in plan and "wm_items" not in plan
+
+
 def test_predict_categories_holdout_accuracy(spark, medium):
     out = A.predict_categories(spark, medium)
     held = out.filter(F.col("label").isNotNull())
