@@ -138,7 +138,8 @@ def test_predict_categories_scores_listings_already_parsed(spark, small):
     """Pages are parsed before training, not again for each pass over the listings."""
     plan = A.predict_categories(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert "bhx_menus" in plan
-    assert "bhx_products" not in plan and "wm_items" not in plan
+    # Fields that only product and item pages have.
+    assert "netUnitValue" not in plan and "brandName" not in plan
 
 
 def test_predict_categories_holdout_accuracy(spark, medium):
